@@ -77,6 +77,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def stored_schema(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> StructType | None:
     """Schema of a stored table, or None when nothing is stored there yet."""
     if not path_exists(spark, path):

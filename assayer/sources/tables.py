@@ -48,16 +48,20 @@ def read_table(
 def ensure_row_id(df: DataFrame) -> DataFrame:
     """Give every row an identity if the frame does not carry one yet.
 
-    Frames read with :func:`read_table` already have a stable one. For other
-    frames (built in memory, or a streaming micro-batch) a generated id is
-    used; it is repeatable only while the frame's partitioning is, which holds
-    for in-memory data and persisted batches.
+    Frames read with :func:`read_table` already have a stable one. Other
+    frames get a generated id, which is only repeatable while the frame's
+    partitioning is; the frame is therefore checkpointed to the session's
+    checkpoint folder, so every later use (and every recomputation after an
+    executor loss) sees the same ids.
     """
     if all(c in df.columns for c in ROW_ID):
         return df
+    from assayer.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
     return df.withColumns(
         {ROW_ID[0]: F.lit(0).cast("long"), ROW_ID[1]: F.monotonically_increasing_id()}
-    )
+    ).checkpoint(eager=True)
 
 
 def drop_row_id(df: DataFrame) -> DataFrame:

@@ -145,7 +145,7 @@ def run_refinement_stream(
 
 def seed(spark: SparkSession, tables: StreamTables, rows: DataFrame, entity: str, spec: EntitySpec, width: int) -> None:
     """Land a starting table as batch -1 and compute its outcomes, once."""
-    if path_exists(spark, f"{tables.outcomes}/_SUCCESS"):
+    if path_exists(spark, tables.outcomes):
         return
     land(rows, tables, entity, -1, width)
     recompute(spark, tables, None, spec, width)

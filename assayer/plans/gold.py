@@ -116,6 +116,23 @@ def customer_sales(fact: DataFrame) -> DataFrame:
     )
 
 
+def region_daily_sales(fact: DataFrame) -> DataFrame:
+    """Daily totals per region: exact sales, distinct orders and quantity.
+
+    An order belongs to its customer's region, so its lines fall in one
+    (RegionID, OrderDate) group; the distinct count is still taken in two
+    levels, which stays exact should that ever not hold.
+    """
+    per_order = fact.groupBy("RegionID", "OrderDate", "OrderID").agg(
+        F.sum("SalesAmount").alias("_sales"), F.sum("Quantity").alias("_qty")
+    )
+    return per_order.groupBy("RegionID", "OrderDate").agg(
+        F.sum("_sales").cast("decimal(31,2)").alias("TotalSales"),
+        F.count("OrderID").alias("TotalOrders"),
+        F.sum("_qty").cast("long").alias("TotalQuantity"),
+    )
+
+
 def customer_360(dim_cust: DataFrame, sales: DataFrame) -> DataFrame:
     """Every customer dimension row with lifetime measures, zero for non-buyers."""
     return dim_cust.join(sales, "CustomerID", "left").select(

@@ -16,12 +16,10 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from assayer.operators.rules import refine
 from assayer.plans import bronze, checks, jobs
-from assayer.plans import silver as sv
-from assayer.plans.bronze import COLUMNS, CONTROL_TABLE, CUSTOMER_UPDATES_TABLE, CUSTOMERS, ORDER_DETAILS, ORDERS, PRODUCTS, REGIONS
+from assayer.plans import gold as gold_plans
+from assayer.plans.bronze import CONTROL_TABLE, CUSTOMER_UPDATES_TABLE, CUSTOMERS, ORDER_DETAILS, ORDERS, PRODUCTS, REGIONS
 from assayer.plans.gold import Gold
 from assayer.plans.silver import DEFAULT_AS_OF, Lake
 from assayer.session import new_work_root
@@ -148,6 +146,11 @@ def bronze_to_daily_sales(spark: SparkSession, sf_dir: str, as_of: date = DEFAUL
     return _gold(spark, sf_dir, as_of).sales_daily()
 
 
+def region_daily_sales(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Daily sales totals per region, for regional dashboards."""
+    return gold_plans.region_daily_sales(_gold(spark, sf_dir, as_of).fact_sales())
+
+
 def customer_sales(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     return _gold(spark, sf_dir, as_of).customer_sales()
 

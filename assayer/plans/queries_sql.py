@@ -226,6 +226,11 @@ DIM_PRODUCT_SQL = BASE + "SELECT * FROM silver_products"
 DIM_REGION_SQL = BASE + "SELECT * FROM silver_regions"
 SALES_DAILY_SQL = BASE + "SELECT * FROM sales_daily ORDER BY OrderDate ASC NULLS FIRST"
 BRONZE_TO_DAILY_SALES_SQL = SALES_DAILY_SQL
+REGION_DAILY_SALES_SQL = BASE + """
+SELECT RegionID, OrderDate, CAST(SUM(SalesAmount) AS DECIMAL(31,2)) AS TotalSales,
+       CAST(COUNT(DISTINCT OrderID) AS BIGINT) AS TotalOrders, CAST(SUM(Quantity) AS BIGINT) AS TotalQuantity
+FROM fact_sales GROUP BY RegionID, OrderDate
+"""
 CUSTOMER_SALES_SQL = BASE + "SELECT * FROM customer_sales"
 CUSTOMER_360_SQL = BASE + "SELECT * FROM customer_360"
 INACTIVE_CUSTOMERS_SQL = BASE + (

@@ -31,6 +31,7 @@ CASES = {
     "dim_product": sql.DIM_PRODUCT_SQL,
     "dim_region": sql.DIM_REGION_SQL,
     "customer_sales": sql.CUSTOMER_SALES_SQL,
+    "region_daily_sales": sql.REGION_DAILY_SALES_SQL,
     "customer_360": sql.CUSTOMER_360_SQL,
     "inactive_customers": sql.INACTIVE_CUSTOMERS_SQL,
     "gold_counts": sql.GOLD_COUNTS_SQL,

@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 
 from assayer.plans import queries as q
-from assayer.streaming import jobs as sj
 
 
 def plan_text(df) -> str:

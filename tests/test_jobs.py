@@ -133,3 +133,16 @@ def test_orders_job_reads_stored_customers(spark, tiny):
     led = q.orders_bronze_to_silver(spark, tiny).first()
     assert led.TableName == ORDERS
     assert led.BronzeRows == led.QuarantinedRows + led.ValidRows + led.DroppedRows
+
+
+def test_incremental_load_silver_equals_refinement_over_both_tables(spark, sf001):
+    from assayer.plans import queries_sql as sql
+    from tests.oracle import duck, sql_rows
+
+    root = fresh_root()
+    lake = Lake(spark, sf001)
+    control = spark.read.parquet(os.path.join(sf001, "ingest_control.parquet"))
+    jobs.bronze_to_silver(lake, CUSTOMERS, root)
+    jobs.incremental_customer_load(spark, control, sf001, lake, root, f"{root}/_work")
+    got = bag(jobs.read_silver(spark, root, CUSTOMERS))
+    assert got == Counter(sql_rows(duck(sf001), sql.INCREMENTAL_CUSTOMER_SILVER_SQL))

@@ -148,18 +148,29 @@ class Refined:
 
 
 def _existence_markers(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Left-join each foreign key's distinct parent keys as a boolean marker.
+
+    A NULL foreign key can never match, but an outer join would still hash
+    every NULL-key row to the same partition. The join key therefore carries
+    a spread column: a hash of the row identity for NULL keys and 0 for all
+    others (and for every parent key), so NULL-key rows spread evenly and
+    still find no parent.
+    """
     for i, rule in enumerate(rules):
         if not isinstance(rule, ForeignKey):
             continue
-        pk, mark = f"_pk{i}", f"_m{i}"
+        pk, mark, spread = f"_pk{i}", f"_m{i}", f"_s{i}"
         # Distinct parent keys: the join can only mark, never multiply rows.
         keys = (
             rule.parent.select(F.col(rule.parent_column).alias(pk))
             .where(F.col(pk).isNotNull())
             .distinct()
-            .withColumn(mark, F.lit(True))
+            .withColumns({mark: F.lit(True), f"{spread}_p": F.lit(0).cast("long")})
         )
-        df = df.join(keys, F.col(rule.column) == F.col(pk), "left").drop(pk)
+        fk = F.col(rule.column)
+        df = df.withColumn(spread, F.when(fk.isNull(), F.xxhash64(*ROW_ID)).otherwise(F.lit(0).cast("long")))
+        cond = (fk == F.col(pk)) & (F.col(spread) == F.col(f"{spread}_p"))
+        df = df.join(keys, cond, "left").drop(pk, spread, f"{spread}_p")
     return df
 
 

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.session import checkpoint_dir
@@ -44,6 +44,20 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
+def with_first(rows: DataFrame, key: str, hot: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``first``: the smallest ``columns`` among all rows with the same key.
+
+    The few ``hot`` keys (see :func:`hot_keys`) are aggregated where their
+    rows lie; only the other keys are gathered to be sorted.
+    """
+    struct, hot = F.struct(*columns), F.broadcast(hot)
+    cold = rows.join(hot, key, "left_anti")
+    cold = cold.withColumn("first", F.first(struct).over(Window.partitionBy(key).orderBy(*columns)))
+    warm = rows.join(hot, key, "left_semi")
+    firsts = warm.groupBy(key).agg(F.min(struct).alias("first"))
+    return cold.unionByName(warm.join(F.broadcast(firsts), key))
+
+
 def with_group(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left-join each row to the one row of ``groups`` that has its key.
 
@@ -114,7 +128,7 @@ def components(links: DataFrame) -> DataFrame:
     """Connected components of the links (columns ``a`` and ``b``) between integer nodes.
 
     Returns ``node`` and ``component``, the smallest node it can reach, for
-    every node with a link to another one. Alternates between hanging each
+    every node that reaches a smaller one. Alternates between hanging each
     node's larger neighbours, and then its smaller ones, on the smallest
     neighbour, until every component is a star.
     """

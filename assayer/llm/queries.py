@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.llm import block_names, bpe, mixing, neighbors, toxicity, warc
+from assayer.llm import block_names, bpe, mixing, neighbors, ngram_join, toxicity, warc
 from assayer.session import new_work_root
 
 
@@ -48,6 +48,11 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return ngram_join.near_duplicates(_table(spark, folder, "documents"))
+
+
 def embedding_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     return neighbors.nearest_neighbors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)

@@ -1,9 +1,10 @@
 """Near duplicates: documents whose sets of word shingles have a high Jaccard similarity.
 
-The join is exact. Two similar sets must share a shingle among the first few of
-each, in any common order, so only those are compared across documents; very
-common shingles come last in the order. All documents that share such a
-shingle meet in the group of the smallest of them. In a group, a search by
+The join is exact. Two similar sets must share several shingles among the first
+few of each, in any common order, so only those are compared across documents;
+very common shingles come last in the order. Documents with too few shared ones
+are similar to none. The others meet, for each shared shingle, in the group of
+the smallest document that has it. In a group, a search by
 T-occurrence (DivideSkip) finds the sets that share enough shingles with a
 given one: short inverted lists are merged through a heap, long ones are
 probed by binary search.
@@ -18,8 +19,9 @@ from __future__ import annotations
 import hashlib
 import heapq
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from math import log2
 
 import numpy as np
@@ -28,14 +30,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayer.llm.common import components, hot_keys, saved, shingle_hashes, with_first, with_group, word_hashes
+from assayer.llm.common import HOT_SHARE, components, saved, shingle_hashes, with_first, with_group, word_hashes
 
 # Two sets are linked when they share this percentage of their union.
 SIMILAR = 80
 
+# Two linked sets share this part of their size within their prefixes, at least.
+_IN_PREFIX = 0.1
+
 # Documents of a group that are searched side by side in one task.
 GROUP_DOCS = 1000
 
+# Frequent shingles that are put last in prefixes, at most; more of them would only cost time.
+_MOST_COMMON = 10_000
+
 # Weighs a binary probe against a step of the heap when long lists are set apart.
 _PROBE_COST = 0.01
 
@@ -50,19 +58,32 @@ def least_shared(n: int) -> int:
     return -(-n * SIMILAR // 100)
 
 
+def shared_in_prefix(n: int) -> int:
+    """Shingles that the prefix of a set of ``n`` shares with that of any set it is linked to, at least."""
+    return max(1, int(n * _IN_PREFIX))
+
+
+def is_among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which of the values are among the sorted known ones."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def prefix(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """The shingles of which a linked set has at least one among its own prefix; ``common`` ones come last."""
-    late = np.isin(shingles, common)
+    """The first of the shingles by hash, with the ``common`` ones put last."""
+    late = is_among(shingles, common)
     ordered = np.concatenate([shingles[~late], shingles[late]])
-    return ordered[: len(shingles) - least_shared(len(shingles)) + 1]
+    return ordered[: len(shingles) - least_shared(len(shingles)) + shared_in_prefix(len(shingles))]
 
 
-def sharing(shingles: list[int], index: dict[int, list[int]], sizes: list[int]) -> Iterator[int]:
-    """Places of the indexed sets that are linked to the given set.
+def sharing(shingles: list[int], size: int, index: dict[int, list[int]], sizes: list[int]) -> Iterator[int]:
+    """Places of the indexed sets that are linked to the given one, a set of ``size``.
 
+    ``shingles`` are those of its shingles that other sets may have, and
     ``index`` has the sorted places of the sets with each shingle.
     """
-    needed = least_shared(len(shingles))
+    needed = least_shared(size)
     lists = sorted((index[s] for s in shingles if s in index), key=len)
     if len(lists) < needed or not lists:
         return
@@ -75,11 +96,13 @@ def sharing(shingles: list[int], index: dict[int, list[int]], sizes: list[int])
                 break
             at = bisect_left(probed, place)
             shared += at < len(probed) and probed[at] == place
-        if shared * (100 + SIMILAR) >= SIMILAR * (len(shingles) + sizes[place]):
+        if shared * (100 + SIMILAR) >= SIMILAR * (size + sizes[place]):
             yield place
 
 
-def link_group(ids: list[int], sets: list[list[int]], visits: list[bool], all_search: bool) -> Iterator[tuple[int, int, bool]]:
+def link_group(
+    ids: list[int], sets: list[np.ndarray], visits: list[bool], all_search: bool
+) -> Iterator[tuple[int, int, bool]]:
     """Links between the sets of a group, enough to connect all that are linked in any way.
 
     Visiting sets are searched for among the others. With ``all_search``, so
@@ -87,10 +110,16 @@ def link_group(ids: list[int], sets: list[list[int]], visits: list[bool], all_se
     True for a link, and the id twice and False for each set that no visitor
     reached.
     """
+    # Only shingles that several sets of the group have can count, and sets with too few of those are linked to none here.
+    values, counts = np.unique(np.concatenate(sets), return_counts=True)
+    values = values[counts > 1]
+    common = [s[is_among(s, values)] for s in sets]
+    in_play = [len(c) >= least_shared(len(s)) for c, s in zip(common, sets, strict=True)]
+    shingles = [c.tolist() if playing else [] for c, playing in zip(common, in_play, strict=True)]
     index: dict[int, list[int]] = {}
-    for place, (shingles, visitor) in enumerate(zip(sets, visits, strict=True)):
+    for place, (own, visitor) in enumerate(zip(shingles, visits, strict=True)):
         if not visitor:
-            for s in shingles:
+            for s in own:
                 index.setdefault(s, []).append(place)
     sizes, root = [len(s) for s in sets], list(range(len(ids)))
 
@@ -100,8 +129,8 @@ def link_group(ids: list[int], sets: list[list[int]], visits: list[bool], all_se
         return place
 
     for place in sorted(range(len(ids)), key=lambda p: not visits[p]):
-        if visits[place] or (all_search and not visits[top(place)]):
-            for other in sharing(sets[place], index, sizes):
+        if in_play[place] and (visits[place] or (all_search and not visits[top(place)])):
+            for other in sharing(shingles[place], sizes[place], index, sizes):
                 a, b = sorted((top(place), top(other)), key=lambda p: (not visits[p], p))
                 if a != b:
                     root[b] = a
@@ -111,6 +140,28 @@ def link_group(ids: list[int], sets: list[list[int]], visits: list[bool], all_se
             yield ids[place], ids[place], False
 
 
+def _frequent(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Shingles that a task sees in more than one text and in more than half the share of a hot key."""
+    n, seen = 0, Counter()
+    for batch in batches:
+        n += len(batch)
+        # Long batches are counted in parts, of which only what repeats is kept.
+        for at in range(0, len(batch), 2000):
+            sets = [shingle_set(t) for t in batch["text"].iloc[at : at + 2000]]
+            values, counts = np.unique(np.concatenate(sets), return_counts=True)
+            often = counts > 1
+            seen.update(dict(zip(values[often].view(np.int64).tolist(), counts[often].tolist(), strict=True)))
+    rows = [(s, c) for s, c in seen.items() if 2 * HOT_SHARE * c > n]
+    yield pd.DataFrame(rows, columns=["shingle", "n"])
+
+
+def frequent_shingles(rows: DataFrame) -> np.ndarray:
+    """The most frequent shingles of all texts, at most ``_MOST_COMMON``."""
+    counts = rows.select("text").mapInPandas(_frequent, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    frequent = counts.where(F.col("n") * 2 * HOT_SHARE > rows.count()).orderBy(F.desc("n"), "shingle").limit(_MOST_COMMON)
+    return np.sort(np.array([r.shingle for r in frequent.collect()], np.int64).view(np.uint64))
+
+
 def _prefixes(common: np.ndarray):
     def build(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -124,6 +175,22 @@ def _prefixes(common: np.ndarray):
     return build
 
 
+def _repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by their first column, those that share its value with another row."""
+    held, held_repeats = None, False
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
+        key = table.column(0).to_numpy()
+        same = key[1:] == key[:-1]
+        repeats = np.append(same, False) | np.insert(same, 0, held_repeats)
+        yield from table.slice(0, len(key) - 1).filter(pa.array(repeats[:-1])).to_batches()
+        held, held_repeats = table.slice(len(key) - 1).to_batches()[0], bool(repeats[-1])
+    if held_repeats:
+        yield held
+
+
 def _sets(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         yield pd.DataFrame({"id": batch["id"], "shingles": [shingle_set(t).view(np.int64) for t in batch["text"]]})
@@ -131,8 +198,11 @@ def _sets(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _link(all_search: bool):
     def link(group: pa.Table) -> pa.Table:
-        columns = (group.column(c).to_pylist() for c in ("id", "shingles", "visits"))
-        found = list(link_group(*columns, all_search))
+        lists = group.column("shingles").combine_chunks()
+        values, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+        sets = [values[a:b] for a, b in pairwise(ends)]
+        ids, visits = group.column("id").to_pylist(), group.column("visits").to_pylist()
+        found = list(link_group(ids, sets, visits, all_search))
         a, b, linked = zip(*found, strict=True) if found else ((), (), ())
         leader = [group.column("leader")[0].as_py()] * len(a)
         columns = [pa.array(x, pa.int64()) for x in (leader, a, b)] + [pa.array(linked, pa.bool_())]
@@ -153,10 +223,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     text; a row with a null key is in a component but never names it.
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    common = frequent_shingles(rows)
     signature = "id long, n long, digest string, shingles array<long>"
-    first_pass = rows.mapInPandas(_prefixes(np.empty(0, np.uint64)), signature)
-    hot = hot_keys(first_pass.select(F.explode("shingles").alias("shingle")), "shingle")
-    common = np.array([r.shingle for r in hot.collect()], np.int64).view(np.uint64)
     signed = saved(rows.mapInPandas(_prefixes(common), signature))
 
     # Documents with equal sets are one from here on.
@@ -164,7 +232,13 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
         signed.where("n > 0").groupBy("digest").agg(F.min("id").alias("first_id"), F.count("*").alias("group_size"))
     )
     distinct = signed.join(classes.select("digest", F.col("first_id").alias("id")), ["id", "digest"])
-    shared = distinct.select("id", F.explode("shingles").alias("shingle"))
+    postings = distinct.select(F.explode("shingles").alias("shingle"), "id", "n")
+    hot = saved(rows.sparkSession.createDataFrame([(x,) for x in common.view(np.int64).tolist()], "shingle long"))
+    cold = postings.join(F.broadcast(hot), "shingle", "left_anti").repartition("shingle").sortWithinPartitions("shingle")
+    shared = cold.mapInArrow(_repeated, "shingle long, id long, n long").union(postings.join(F.broadcast(hot), "shingle", "left_semi"))
+    shared = saved(shared)
+    enough = shared.groupBy("id", "n").count().where(F.col("count") >= F.greatest(F.lit(1), F.floor(F.col("n") * _IN_PREFIX)))
+    shared = shared.join(enough.select("id").distinct(), "id").select("shingle", "id")
     members = with_first(shared, "shingle", hot, ["id"]).select(F.col("first.id").alias("leader"), "id")
     members = saved(members.where("leader != id").distinct())
 

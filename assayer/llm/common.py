@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.session import checkpoint_dir
@@ -29,33 +30,45 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys that hold more than one in ``HOT_SHARE`` rows, by a sketch over all rows.
-
-    Returns one column named ``key`` with fewer than about ``HOT_SHARE`` rows,
-    so the result can be broadcast whatever the size of ``rows``.
-    """
-    sketch = F.expr(f"approx_top_k({key}, {HOT_SHARE}, {16 * HOT_SHARE})")
-    return saved(
-        rows.agg(sketch.alias("top"), F.count(key).alias("n"))
-        .select(F.explode("top").alias("top"), "n")
-        .where(F.col("top.count") * HOT_SHARE > F.col("n"))
-        .select(F.col("top.item").alias(key))
-    )
-
-
 def with_first(rows: DataFrame, key: str, hot: DataFrame, columns: list[str]) -> DataFrame:
-    """Add ``first``: the smallest ``columns`` among all rows with the same key.
+    """Add ``first_<column>``: the smallest ``columns`` among all rows with the same key.
 
-    The few ``hot`` keys (see :func:`hot_keys`) are aggregated where their
-    rows lie; only the other keys are gathered to be sorted.
+    Returns ``key``, the ``columns`` and their firsts; none may be null. The
+    few ``hot`` keys are aggregated where their rows lie; only the other keys
+    are gathered and sorted.
     """
-    struct, hot = F.struct(*columns), F.broadcast(hot)
-    cold = rows.join(hot, key, "left_anti")
-    cold = cold.withColumn("first", F.first(struct).over(Window.partitionBy(key).orderBy(*columns)))
+    rows, hot = rows.select(key, *columns), F.broadcast(hot)
+    kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
+    schema = ", ".join([f"{c} {k}" for c, k in kinds.items()] + [f"first_{c} {kinds[c]}" for c in columns])
+    cold = rows.join(hot, key, "left_anti").repartition(key).sortWithinPartitions(key, *columns)
     warm = rows.join(hot, key, "left_semi")
-    firsts = warm.groupBy(key).agg(F.min(struct).alias("first"))
-    return cold.unionByName(warm.join(F.broadcast(firsts), key))
+    firsts = warm.groupBy(key).agg(F.min(F.struct(*columns)).alias("first"))
+    warm = warm.join(F.broadcast(firsts), key).select(key, *columns, *[F.col("first")[c].alias(f"first_{c}") for c in columns])
+    return cold.mapInArrow(_firsts, schema).union(warm)
+
+
+def _firsts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by their first column, with the other columns of the first row that has the same value."""
+    held = None  # the first row of the last run of equal values
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
+        key = table.column(0).to_numpy()
+        first = np.arange(len(key))
+        first[1:][key[1:] == key[:-1]] = 0
+        first = np.maximum.accumulate(first)
+        firsts = table.take(pa.array(first))
+        for i, name in enumerate(table.column_names[1:], 1):
+            table = table.append_column(f"first_{name}", firsts.column(i))
+        yield from table.slice(held is not None).combine_chunks().to_batches()
+        held = firsts.slice(len(key) - 1).to_batches()[0]
+
+
+def sorted_set(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order."""
+    values = np.sort(values)
+    return values[np.insert(values[1:] != values[:-1], 0, True)] if len(values) else values
 
 
 def with_group(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) -> DataFrame:

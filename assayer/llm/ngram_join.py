@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayer.llm.common import HOT_SHARE, components, saved, shingle_hashes, with_first, with_group, word_hashes
+from assayer.llm.common import HOT_SHARE, components, saved, shingle_hashes, sorted_set, with_first, with_group, word_hashes
 
 # Two sets are linked when they share this percentage of their union.
 SIMILAR = 80
@@ -50,7 +50,7 @@ _PROBE_COST = 0.01
 
 def shingle_set(text: str | None) -> np.ndarray:
     """Sorted hashes of the text's distinct shingles of five words."""
-    return np.unique(shingle_hashes(word_hashes(text)))
+    return sorted_set(shingle_hashes(word_hashes(text)))
 
 
 def least_shared(n: int) -> int:
@@ -239,7 +239,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     shared = saved(shared)
     enough = shared.groupBy("id", "n").count().where(F.col("count") >= F.greatest(F.lit(1), F.floor(F.col("n") * _IN_PREFIX)))
     shared = shared.join(enough.select("id").distinct(), "id").select("shingle", "id")
-    members = with_first(shared, "shingle", hot, ["id"]).select(F.col("first.id").alias("leader"), "id")
+    members = with_first(shared, "shingle", hot, ["id"]).select(F.col("first_id").alias("leader"), "id")
     members = saved(members.where("leader != id").distinct())
 
     links = _links_in_groups(members, rows)

@@ -30,6 +30,21 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that hold more than one in ``HOT_SHARE`` rows, by a sketch over all rows.
+
+    Returns one column named ``key`` with about ``HOT_SHARE`` rows at most, so
+    the result can be broadcast whatever the size of ``rows``.
+    """
+    sketch = F.expr(f"approx_top_k({key}, {HOT_SHARE}, {16 * HOT_SHARE})")
+    return saved(
+        rows.agg(sketch.alias("top"), F.count(key).alias("n"))
+        .select(F.explode("top").alias("top"), "n")
+        .where(F.col("top.count") * HOT_SHARE > F.col("n"))
+        .select(F.col("top.item").alias(key))
+    )
+
+
 def with_first(rows: DataFrame, key: str, hot: DataFrame, columns: list[str]) -> DataFrame:
     """Add ``first_<column>``: the smallest ``columns`` among all rows with the same key.
 

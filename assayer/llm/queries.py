@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.llm import block_names, bpe, mixing, neighbors, ngram_join, toxicity, warc
+from assayer.llm import block_names, bpe, fuzzy_passages, line_chunks, mixing, neighbors, ngram_join, toxicity, warc
 from assayer.session import new_work_root
 
 
@@ -48,6 +48,17 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of several lines that stand in an earlier one."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return line_chunks.remove_repeated_chunks(docs, removed="removed_lines")
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, with small differences."""
+    return fuzzy_passages.shared_passages(_table(spark, folder, "documents"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return ngram_join.near_duplicates(_table(spark, folder, "documents"))

@@ -16,8 +16,9 @@ from pyspark.sql.types import DecimalType
 MONEY = DecimalType(10, 2)
 
 # An ISO calendar date (one-digit month or day allowed), optionally followed by
-# 'T' or a space and a time part, after trimming surrounding white space.
-_ISO_DATE = r"^\s*(\d{4}-\d{1,2}-\d{1,2})(?:[T ].*)?\s*$"
+# 'T' or a space and a time of day, after trimming surrounding white space.
+_TIME = r"\d{1,2}:\d{1,2}(?::\d{1,2}(?:\.\d*)?)?\s*(?:Z|UTC|[+-]\d{1,2}:?\d{0,2})?"
+_ISO_DATE = rf"^\s*(\d{{4}}-\d{{1,2}}-\d{{1,2}})(?:[T ]\s*{_TIME})?\s*$"
 
 
 def _col(c: Column | str) -> Column:

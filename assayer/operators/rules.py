@@ -33,6 +33,9 @@ REASONS = "_reasons"
 TO_SILVER = "_to_silver"
 REJECTION_REASON = "RejectionReason"
 
+# Parts into which the rows of one foreign-key value are split.
+SALTS = 16
+
 
 @dataclass(frozen=True, eq=False)
 class Check:
@@ -147,30 +150,34 @@ class Refined:
         self.tagged.unpersist()
 
 
-def _existence_markers(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Left-join each foreign key's distinct parent keys as a boolean marker.
+def mark_existing(
+    df: DataFrame, column: str, parent: DataFrame, parent_column: str, name: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """Add ``name``: True where ``parent`` has the row's value, else NULL.
 
-    A NULL foreign key can never match, but an outer join would still hash
-    every NULL-key row to the same partition. The join key therefore carries
-    a spread column: a hash of the row identity for NULL keys and 0 for all
-    others (and for every parent key), so NULL-key rows spread evenly and
-    still find no parent.
+    A value may be shared by a large part of the rows, and so may NULL, which
+    an outer join gathers too. Each parent key is therefore repeated once per
+    salt and every row draws its salt from its ``spread_by`` values, which
+    splits each value over as many partitions.
     """
+    # Distinct parent keys: the join can only mark, never multiply rows.
+    keys = (
+        parent.select(F.col(parent_column).alias("_pk"))
+        .where(F.col("_pk").isNotNull())
+        .distinct()
+        .select("_pk", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_pk_salt"), F.lit(True).alias(name))
+    )
+    salt = F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int")
+    match = (F.col(column) == F.col("_pk")) & (F.col("_salt") == F.col("_pk_salt"))
+    return df.withColumn("_salt", salt).join(keys, match, "left").drop("_pk", "_pk_salt", "_salt")
+
+
+def _existence_markers(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add a marker for each foreign key: whether its parent has the row's value."""
     for i, rule in enumerate(rules):
         if not isinstance(rule, ForeignKey):
             continue
-        pk, mark, spread = f"_pk{i}", f"_m{i}", f"_s{i}"
-        # Distinct parent keys: the join can only mark, never multiply rows.
-        keys = (
-            rule.parent.select(F.col(rule.parent_column).alias(pk))
-            .where(F.col(pk).isNotNull())
-            .distinct()
-            .withColumns({mark: F.lit(True), f"{spread}_p": F.lit(0).cast("long")})
-        )
-        fk = F.col(rule.column)
-        df = df.withColumn(spread, F.when(fk.isNull(), F.xxhash64(*ROW_ID)).otherwise(F.lit(0).cast("long")))
-        cond = (fk == F.col(pk)) & (F.col(spread) == F.col(f"{spread}_p"))
-        df = df.join(keys, cond, "left").drop(pk, spread, f"{spread}_p")
+        df = mark_existing(df, rule.column, rule.parent, rule.parent_column, f"_m{i}", ROW_ID)
     return df
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from assayer.functions import is_blank
 from assayer.operators.dedup import SURVIVOR, Deduplicate, keep_one
 from assayer.operators.profile import approx_distinct, duplicate_keys, orphans, union_all
-from assayer.operators.rules import REASONS, REJECTION_REASON
+from assayer.operators.rules import REASONS, REJECTION_REASON, mark_existing
 from assayer.plans import silver as sv
 from assayer.plans.bronze import COLUMNS, CUSTOMERS, ENTITIES, KEYS, ORDER_DETAILS, ORDERS, PRODUCTS, REGIONS
 from assayer.plans.gold import Gold
@@ -24,13 +24,7 @@ from assayer.plans.silver import Lake
 
 
 def _marker(df: DataFrame, column: str, parent: DataFrame, parent_column: str, name: str) -> DataFrame:
-    keys = (
-        parent.select(F.col(parent_column).alias("_pk"))
-        .where(F.col("_pk").isNotNull())
-        .distinct()
-        .withColumn(name, F.lit(True))
-    )
-    return df.join(keys, F.col(column) == F.col("_pk"), "left").drop("_pk")
+    return mark_existing(df, column, parent, parent_column, name, df.columns)
 
 
 def key_checks(df: DataFrame, key: str, checks: dict[str, Column]) -> DataFrame:

@@ -154,15 +154,15 @@ def record_counts(spark: SparkSession, tables: list[tuple[str, str, str]]) -> Da
 
 
 class StageLog:
-    """Completion records of a multi-stage run, kept under the run's root.
+    """Completion records of one multi-stage run, kept under the tables' root.
 
     A stage's report is written once its tables are committed; a restarted
     run reads the report back and skips the stage.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, run: str):
         self.spark = spark
-        self.root = f"{root.rstrip('/')}/_stages"
+        self.root = f"{root.rstrip('/')}/_stages/{run}"
 
     def done(self, stage: str) -> DataFrame | None:
         path = f"{self.root}/{stage}"
@@ -177,14 +177,18 @@ class StageLog:
 
 
 def full_refresh(
-    spark: SparkSession, control: DataFrame, source_root: str, root: str, as_of: date = sv.DEFAULT_AS_OF
+    spark: SparkSession, control: DataFrame, source_root: str, root: str, as_of: date | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Ingest, refine the five entities and build Gold, with one run date.
 
-    Returns (Layer, TableName, RecordCount) for every written table. Stages
-    already completed under ``root`` are not redone.
+    Returns (Layer, TableName, RecordCount) for every written table. Each call
+    is a new run over the sources as they are. To resume a run that was
+    stopped, give it the same ``run_id`` and ``as_of`` both times; its
+    finished stages are then not redone.
     """
-    stages = StageLog(spark, root)
+    as_of = as_of or date.today()
+    stages = StageLog(spark, root, f"{run_id or uuid.uuid4().hex}-{as_of}")
     ingest = stages.done("ingest")
     if ingest is None:
         landed = ctl.metadata_ingest(spark, control, source_root, root)
@@ -235,25 +239,26 @@ def evolve_customer_360_schema(spark: SparkSession, lake: Lake, path: str) -> Da
 # ------------------------------------------------------- staged replacement
 
 
-def replace_table(spark: SparkSession, df: DataFrame, path: str, work_root: str) -> None:
-    """Replace ``path`` with ``df`` even when ``df`` is computed from ``path``.
+def replace_tables(spark: SparkSession, tables: dict[str, DataFrame], work_root: str) -> None:
+    """Replace the tables at the given paths together, even when they are computed from each other.
 
-    The new rows are first written to a staging folder; a pending record then
-    names that folder, and the copy into ``path`` follows. A restart calls
-    :func:`finish_pending` first, so a stop during the copy never leaves a
-    half-written table as the next run's input.
+    All new rows are first written to staging folders; one pending record then
+    names them, and the copies follow. A stop before the record changes
+    nothing. After it, :func:`finish_pending` completes all copies, so no run
+    ever starts from half of a replacement.
     """
-    staging = f"{work_root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    write_overwrite(df, staging)
-    pending = _pending_path(work_root, path)
-    spark.createDataFrame([(staging, path)], "staging string, target string").write.mode("overwrite").json(pending)
-    _copy(spark, staging, path)
-    _clear_pending(spark, pending)
-
-
-def finish_pending(spark: SparkSession, work_root: str, path: str) -> None:
-    """Complete a replacement of ``path`` that a stop interrupted."""
-    pending = _pending_path(work_root, path)
+    staged = []
+    for path, df in tables.items():
+        staged.append((f"{work_root.rstrip('/')}/_staging/{uuid.uuid4().hex}", path))
+        write_overwrite(df, staged[-1][0])
+    pending = _pending_path(work_root, list(tables))
+    spark.createDataFrame(staged, "staging string, target string").write.mode("overwrite").json(pending)
+    finish_pending(spark, work_root, list(tables))
+
+
+def finish_pending(spark: SparkSession, work_root: str, paths: list[str]) -> None:
+    """Complete a replacement of these tables that a stop interrupted."""
+    pending = _pending_path(work_root, paths)
     if not path_exists(spark, f"{pending}/_SUCCESS"):
         return
     for row in spark.read.schema("staging string, target string").json(pending).collect():
@@ -261,8 +266,8 @@ def finish_pending(spark: SparkSession, work_root: str, path: str) -> None:
     _clear_pending(spark, pending)
 
 
-def _pending_path(work_root: str, path: str) -> str:
-    return f"{work_root.rstrip('/')}/_pending/{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}"
+def _pending_path(work_root: str, paths: list[str]) -> str:
+    return f"{work_root.rstrip('/')}/_pending/{uuid.uuid5(uuid.NAMESPACE_URL, ' '.join(sorted(paths))).hex}"
 
 
 def _copy(spark: SparkSession, source: str, target: str) -> None:
@@ -305,8 +310,7 @@ def upsert_customers(
     customers, read back.
     """
     s_path, q_path = silver_path(root, CUSTOMERS), quarantine_path(root, CUSTOMERS)
-    finish_pending(spark, work_root, s_path)
-    finish_pending(spark, work_root, q_path)
+    finish_pending(spark, work_root, [s_path, q_path])
     cols = list(COLUMNS[CUSTOMERS])
     stored_silver = read_table(spark, s_path).select(*cols)
     stored_q = read_table(spark, q_path)
@@ -319,8 +323,7 @@ def upsert_customers(
     try:
         new_q = stored_q.where(F.col(REJECTION_REASON) != sv.INVALID_REGION).select(*cols, REJECTION_REASON)
         new_q = new_q.unionByName(merged.quarantine)
-        replace_table(spark, merged.silver, s_path, work_root)
-        replace_table(spark, new_q, q_path, work_root)
+        replace_tables(spark, {s_path: merged.silver, q_path: new_q}, work_root)
     finally:
         merged.unpersist()
     return read_table(spark, s_path).select(*cols)

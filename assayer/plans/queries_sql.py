@@ -25,7 +25,7 @@ def _money_text(c: str) -> str:
 
 
 def _date_text(c: str) -> str:
-    return rf"TRY_CAST(NULLIF(regexp_extract({c}, '^\s*([0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}})(?:[T ].*)?\s*$', 1), '') AS DATE)"
+    return rf"TRY_CAST(NULLIF(regexp_extract({c}, '^\s*([0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}})(?:[T ]\s*[0-9]{{1,2}}:[0-9:.]+\s*[A-Z0-9+:-]*)?\s*$', 1), '') AS DATE)"
 
 
 AS_OF = "DATE '2026-01-01'"

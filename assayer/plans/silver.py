@@ -32,7 +32,7 @@ from assayer.plans import bronze
 from assayer.plans.bronze import COLUMNS, CUSTOMERS, KEYS, ORDER_DETAILS, ORDERS, PRODUCTS, REGIONS
 
 # The run date of the shipped retail extracts, whose order dates end on
-# 2025-12-31; orders dated after it are "future" orders.
+# 2025-12-31; the named queries use it. Other runs take the current date.
 DEFAULT_AS_OF = date(2026, 1, 1)
 
 # Rejection reasons, as written into the quarantine tables.
@@ -133,7 +133,8 @@ class Lake:
 
     spark: SparkSession
     source_dir: str
-    as_of: date = DEFAULT_AS_OF
+    # Orders dated after it are "future" orders; the current date unless given.
+    as_of: date | None = None
     # Optional location of each entity's raw table; by default
     # ``<source_dir>/<raw table name>.parquet``.
     raw_paths: dict = field(default_factory=dict)
@@ -141,6 +142,9 @@ class Lake:
     _refined: dict = field(default_factory=dict)
     _stored: dict = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        self.as_of = self.as_of or date.today()
+
     def use_silver(self, entity: str, df: DataFrame) -> None:
         """Use a stored Silver table for ``entity`` instead of refining it here."""
         self._stored[entity] = df.select(*COLUMNS[entity])

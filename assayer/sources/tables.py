@@ -13,6 +13,9 @@ it gives repeatable tie-breaking to the version ranking.
 
 from __future__ import annotations
 
+import json
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -81,6 +84,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether a folder has stored rows; one that a stopped first write left behind has none."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(hpath))
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -89,10 +100,21 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def stored_schema(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> StructType | None:
-    """Schema of a stored table, or None when nothing is stored there yet."""
-    if not path_exists(spark, path):
-        return None
-    return spark.read.format(fmt).load(path).schema
+    """Schema of a stored table, or None when nothing is stored there yet.
+
+    Tables with a changing schema have it on record beside the data, so it
+    outlasts an overwrite that was stopped.
+    """
+    record = _schema_record(path)
+    if holds_data(spark, record):
+        rows = spark.read.schema("version long, schema string").json(record)
+        return StructType.fromJson(json.loads(rows.orderBy(F.desc("version")).first()["schema"]))
+    return spark.read.format(fmt).load(path).schema if holds_data(spark, path) else None
+
+
+def _schema_record(path: str) -> str:
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/_schemas/{name}"
 
 
 def write_merge_schema(
@@ -114,4 +136,7 @@ def write_merge_schema(
     if old is not None:
         empty_old = spark.createDataFrame([], old)
         df = empty_old.unionByName(df, allowMissingColumns=True)
+    # A new record is added before the data is replaced; the latest one counts.
+    record = spark.createDataFrame([(time.time_ns(), df.schema.json())], "version long, schema string")
+    record.coalesce(1).write.mode("append").json(_schema_record(path))
     write_overwrite(df, path, fmt)

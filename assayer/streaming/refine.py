@@ -144,11 +144,17 @@ def run_refinement_stream(
 
 
 def seed(spark: SparkSession, tables: StreamTables, rows: DataFrame, entity: str, spec: EntitySpec, width: int) -> None:
-    """Land a starting table as batch -1 and compute its outcomes, once."""
-    if path_exists(spark, tables.outcomes):
+    """Land a starting table as batch -1 and compute its outcomes, once.
+
+    A record written at the end marks the seed as complete; a seed that was
+    stopped is made again.
+    """
+    record = f"{tables.root}/seeded"
+    if path_exists(spark, f"{record}/_SUCCESS"):
         return
     land(rows, tables, entity, -1, width)
     recompute(spark, tables, None, spec, width)
+    spark.range(1).write.mode("overwrite").parquet(record)
 
 
 def survivors_of(spark: SparkSession, tables: StreamTables) -> DataFrame:

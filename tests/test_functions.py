@@ -53,3 +53,8 @@ def test_trim_keeps_tabs_and_blank_to_null(spark):
 def test_full_name(spark, first, last, want):
     df = spark.createDataFrame([(first, last)], "f string, l string")
     assert df.select(full_name("f", "l")).first()[0] == want
+
+
+def test_text_after_a_date_must_be_a_time(spark):
+    values = ["2021-03-04 abc", "2021-03-04T10:11:12.5Z", " 2021-03-04 10:11 ", "2021-03-04 10", "2021-03-04x"]
+    assert [str(v) for v in one_column(spark, values, parse_date)] == ["None", "2021-03-04", "2021-03-04", "None", "None"]

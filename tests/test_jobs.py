@@ -6,14 +6,16 @@ import datetime as dt
 import os
 import tempfile
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from assayer.plans import jobs, queries as q
 from assayer.plans.bronze import CUSTOMERS, ENTITIES, ORDERS
-from assayer.plans.silver import Lake
+from assayer.plans.silver import DEFAULT_AS_OF, Lake
 from assayer.sources import control as ctl
+from assayer.sources import tables
 from assayer.sources.tables import read_table
 from tests.oracle import rows_of
 
@@ -28,16 +30,16 @@ def bag(df):
 
 def test_refine_rerun_gives_same_tables(spark, tiny):
     root = fresh_root()
-    lake = Lake(spark, tiny)
+    lake = Lake(spark, tiny, DEFAULT_AS_OF)
     jobs.refine_all(lake, root)
     first = {e: bag(jobs.read_silver(spark, root, e)) for e in ENTITIES}
-    jobs.refine_all(Lake(spark, tiny), root)
+    jobs.refine_all(Lake(spark, tiny, DEFAULT_AS_OF), root)
     assert first == {e: bag(jobs.read_silver(spark, root, e)) for e in ENTITIES}
 
 
 def test_stored_silver_validates_clean(spark, tiny):
     root = fresh_root()
-    results = jobs.refine_all(Lake(spark, tiny), root)
+    results = jobs.refine_all(Lake(spark, tiny, DEFAULT_AS_OF), root)
     v = results["OrderDetails"].validation.first()
     assert (v.DuplicateKeys, v.BadQuantities, v.BadPrices, v.InvalidProducts) == (0, 0, 0, 0)
     assert results["Customers"].validation.first().InvalidRegions == 0
@@ -49,19 +51,62 @@ def test_stored_silver_validates_clean(spark, tiny):
 
 def test_gold_build_counts_match_gold_counts(spark, tiny):
     root = fresh_root()
-    jobs.refine_all(Lake(spark, tiny), root)
+    jobs.refine_all(Lake(spark, tiny, DEFAULT_AS_OF), root)
     built = bag(jobs.gold_layer_build(spark, root))
     assert built == bag(q.gold_counts(spark, tiny))
 
 
-def test_full_refresh_resumes_finished_stages(spark, tiny):
+def test_full_refresh_resumes_one_run_and_starts_others_anew(spark, tiny, monkeypatch):
     root = fresh_root()
     control = spark.read.parquet(os.path.join(tiny, "ingest_control.parquet"))
-    first = bag(jobs.full_refresh(spark, control, tiny, root))
+    gold_build = jobs.gold_layer_build
+
+    def stopped(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(jobs, "gold_layer_build", stopped)
+    with pytest.raises(InterruptedError):
+        jobs.full_refresh(spark, control, tiny, root, DEFAULT_AS_OF, "a")
+    monkeypatch.setattr(jobs, "gold_layer_build", gold_build)
+    monkeypatch.setattr(jobs, "refine_all", stopped)  # the resumed run has this stage behind it
+    first = bag(jobs.full_refresh(spark, control, tiny, root, DEFAULT_AS_OF, "a"))
     layers = Counter(r[0] for r in first)
     assert layers["silver"] == 5 and layers["quarantine"] == 4 and layers["gold"] == 6
-    # A second run over the same root reads the stage records back.
-    assert bag(jobs.full_refresh(spark, control, tiny, root)) == first
+    monkeypatch.undo()
+    # A new run takes the new date.
+    earlier = bag(jobs.full_refresh(spark, control, tiny, root, date(2024, 1, 1)))
+    orders = {key: {r[1]: r[2] for r in rows if r[0] == "silver"}["Orders"] for key, rows in (("first", first), ("earlier", earlier))}
+    assert 0 < orders["earlier"] < orders["first"]
+
+
+def test_writes_recover_from_folders_without_data(spark, tmp_path):
+    path = str(tmp_path / "t")
+    os.makedirs(f"{path}/_temporary/0")  # what a stopped first write leaves
+    tables.write_merge_schema(spark, spark.createDataFrame([(1, 2)], "a int, b int"), path)
+    # A stopped overwrite has removed the data; the columns are still known.
+    spark.createDataFrame([], "a int").where("false").write.mode("overwrite").parquet(path)
+    tables.write_merge_schema(spark, spark.createDataFrame([(3, 4)], "a int, c int"), path)
+    assert [tuple(r) for r in spark.read.parquet(path).select("a", "b", "c").collect()] == [(3, None, 4)]
+
+
+def test_tables_are_replaced_together(spark, tmp_path, monkeypatch):
+    a, b, work = (str(tmp_path / n) for n in ("a", "b", "work"))
+    for path in (a, b):
+        spark.range(2).write.parquet(path)
+    copy, done = jobs._copy, []
+
+    def stop_at_second(session, source, target):
+        if done:
+            raise InterruptedError
+        done.append(target)
+        copy(session, source, target)
+
+    monkeypatch.setattr(jobs, "_copy", stop_at_second)
+    with pytest.raises(InterruptedError):
+        jobs.replace_tables(spark, {a: spark.read.parquet(b).where("id = 0"), b: spark.read.parquet(a).where("id = 1")}, work)
+    monkeypatch.setattr(jobs, "_copy", copy)
+    jobs.finish_pending(spark, work, [a, b])
+    assert [spark.read.parquet(p).first().id for p in (a, b)] == [0, 1]
 
 
 def test_metadata_ingest_skips_inactive_and_fails_on_missing_active(spark, tiny):
@@ -89,7 +134,7 @@ def test_incremental_extract_watermark(spark, tiny):
 
 def test_upsert_twice_changes_nothing(spark, tiny):
     root = fresh_root()
-    lake = Lake(spark, tiny)
+    lake = Lake(spark, tiny, DEFAULT_AS_OF)
     jobs.bronze_to_silver(lake, CUSTOMERS, root)
     updates = q.bronze.typed(read_table(spark, os.path.join(tiny, "bronze_customer_updates.parquet")), CUSTOMERS)
     once = bag(jobs.upsert_customers(spark, lake, updates, root, f"{root}/_work"))
@@ -102,7 +147,7 @@ def test_upsert_twice_changes_nothing(spark, tiny):
 
 def test_incremental_load_advances_watermark_then_extracts_nothing(spark, tiny):
     root = fresh_root()
-    lake = Lake(spark, tiny)
+    lake = Lake(spark, tiny, DEFAULT_AS_OF)
     control = spark.read.parquet(os.path.join(tiny, "ingest_control.parquet"))
     jobs.bronze_to_silver(lake, CUSTOMERS, root)
     first = jobs.incremental_customer_load(spark, control, tiny, lake, root, f"{root}/_work").first()
@@ -140,7 +185,7 @@ def test_incremental_load_silver_equals_refinement_over_both_tables(spark, sf001
     from tests.oracle import duck, sql_rows
 
     root = fresh_root()
-    lake = Lake(spark, sf001)
+    lake = Lake(spark, sf001, DEFAULT_AS_OF)
     control = spark.read.parquet(os.path.join(sf001, "ingest_control.parquet"))
     jobs.bronze_to_silver(lake, CUSTOMERS, root)
     jobs.incremental_customer_load(spark, control, sf001, lake, root, f"{root}/_work")

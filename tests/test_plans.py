@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from assayer.operators.rules import mark_existing
 from assayer.plans import queries as q
 
 
@@ -37,3 +38,17 @@ def test_fact_reads_only_needed_product_columns(spark, sf001):
     assert product_scans
     for line in product_scans:
         assert "ProductName" not in line.split("ReadSchema")[1]
+
+
+def test_rows_of_one_foreign_key_are_split(spark):
+    child = spark.createDataFrame([(i, 7 if i % 2 else None) for i in range(100)], "id int, fk int")
+    parent = spark.createDataFrame([(7,), (7,), (8,), (None,)], "pk int")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        marked = mark_existing(child, "fk", parent, "pk", "known", ["id"])
+        joins = [line for line in plan_text(marked).splitlines() if "Join" in line]
+        assert joins and all("_salt" in line for line in joins)
+        assert marked.where("known").count() == 50 and marked.count() == 100
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from assayer.plans import queries as q
 from assayer.plans.gold import GOLD_TABLES, Gold
 from assayer.plans.publish import serving_load
-from assayer.plans.silver import Lake
+from assayer.plans.silver import DEFAULT_AS_OF, Lake
 from assayer.sources import serving
 
 
@@ -40,7 +40,7 @@ def test_range_checks_and_conform_narrowing(spark):
 
 
 def test_load_is_blocked_by_any_violation(spark, sf001):
-    gold = Gold(Lake(spark, sf001))
+    gold = Gold(Lake(spark, sf001, DEFAULT_AS_OF))
     tables = {name: gold.table(name) for name in GOLD_TABLES}
     written = []
     report = serving_load(spark, tables, lambda df, name: written.append(name))
@@ -51,7 +51,7 @@ def test_load_is_blocked_by_any_violation(spark, sf001):
 
 
 def test_clean_tables_load_every_row(spark, sf001):
-    gold = Gold(Lake(spark, sf001))
+    gold = Gold(Lake(spark, sf001, DEFAULT_AS_OF))
     clean = {}
     for name in GOLD_TABLES:
         contract = serving.CONTRACTS[name]

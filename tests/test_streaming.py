@@ -8,6 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from assayer.plans.silver import DEFAULT_AS_OF
 from assayer.plans import queries as q
 from assayer.streaming import jobs as sj
 from tests.oracle import rows_of
@@ -66,13 +67,13 @@ def test_order_lines_resume_after_stop(spark, tiny):
 
 def test_daily_sales_stream_matches_batch(spark, tiny):
     src = split_source(spark, tiny, "bronze_order_details", 3)
-    tables = sj.stream_daily_sales_tables(spark, src, width=500)
+    tables = sj.stream_daily_sales_tables(spark, src, DEFAULT_AS_OF, width=500)
     assert rows_of(sj.daily_sales_from_parts(spark, tables)) == rows_of(q.sales_daily(spark, tiny))
 
 
 def test_orders_stream_judges_each_id_once(spark, tiny):
     src = split_source(spark, tiny, "bronze_orders", 3)
-    tables = sj.judge_orders_stream(spark, src, width=500)
+    tables = sj.judge_orders_stream(spark, src, DEFAULT_AS_OF, width=500)
     silver = sj.silver_of(spark, tables, "Orders")
     batch = q.silver_orders(spark, tiny)
     assert silver.select("OrderID").distinct().count() == silver.count()

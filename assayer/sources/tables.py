@@ -89,7 +89,9 @@ def holds_data(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(hpath))
+    names = [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    # Spark's rule for hidden files: a partition folder may start with an underscore.
+    return any("=" in name or not name.startswith(("_", ".")) for name in names)
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

@@ -30,7 +30,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_CACHE_WORDS = 500_000
+_CACHE_WORDS = 120_000
 _NEVER = sys.maxsize
 # Contractions, letters, numbers, other signs, white space, as byte-level BPE splits text.
 _PIECES = regex.compile(r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")

@@ -9,7 +9,9 @@ from assayer.functions.parse import (
     parse_date,
     parse_int32,
     parse_money,
+    parse_timestamp,
     to_int32,
+    to_int64,
 )
 from assayer.functions.text import (
     blank_to_null,
@@ -27,7 +29,9 @@ __all__ = [
     "parse_date",
     "parse_int32",
     "parse_money",
+    "parse_timestamp",
     "to_int32",
+    "to_int64",
     "trim_spaces",
     "zero_fill",
 ]

@@ -30,6 +30,16 @@ def to_int32(c: Column | str) -> Column:
     return _col(c).try_cast("int")
 
 
+def to_int64(c: Column | str) -> Column:
+    """A 64-bit integer, from an integer column or from integer text; other text gives NULL."""
+    return _col(c).try_cast("bigint")
+
+
+def parse_timestamp(c: Column | str) -> Column:
+    """A timestamp without a time zone, from a timestamp column or from ISO text; other text gives NULL."""
+    return _col(c).try_cast("timestamp_ntz")
+
+
 def parse_int32(c: Column | str) -> Column:
     """Parse integer text: optional sign and digits within the 32-bit range.
 

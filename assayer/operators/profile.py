@@ -25,17 +25,6 @@ def duplicate_keys(df: DataFrame, key: str, min_count: int = 2) -> DataFrame:
     )
 
 
-def repeated_key_stats(df: DataFrame, key: str) -> DataFrame:
-    """One row: keys occurring more than once (NULL as one value) and the rows carrying them."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    repeated = F.col("_n") > 1
-    return counts.agg(
-        F.count_if(repeated).alias("RepeatedKeys"),
-        F.coalesce(F.sum(F.when(repeated, F.col("_n"))), F.lit(0)).cast("long").alias("RepeatedKeyRows"),
-        F.coalesce(F.sum(F.when(repeated, F.col("_n") - 1)), F.lit(0)).cast("long").alias("SurplusRows"),
-    )
-
-
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Foreign-key values of ``child`` with no parent, and how many child rows carry each.
 

@@ -9,7 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assayer.functions import blank_to_null, parse_date, parse_int32, parse_money, to_int32, trim_spaces
+from assayer.functions import (
+    blank_to_null,
+    parse_date,
+    parse_int32,
+    parse_money,
+    parse_timestamp,
+    to_int32,
+    to_int64,
+    trim_spaces,
+)
 from assayer.operators.standardize import standardize
 from assayer.sources.tables import read_table
 
@@ -50,7 +59,9 @@ COLUMNS = {
     ORDER_DETAILS: ("OrderDetailID", "OrderID", "ProductID", "Quantity", "UnitPrice", "ModifiedDate"),
 }
 
-# Column cleaners per entity; columns not named pass through unchanged.
+# Column cleaners per entity; columns not named are text and pass through
+# unchanged. Every other type is declared here, so a source may deliver all of
+# its columns as text.
 CLEANERS = {
     REGIONS: {"RegionID": to_int32, "RegionName": trim_spaces, "Country": trim_spaces},
     CUSTOMERS: {
@@ -58,10 +69,28 @@ CLEANERS = {
         "RegionID": to_int32,
         "Email": blank_to_null,
         "SignupDate": parse_date,
+        "ModifiedDate": parse_timestamp,
+    },
+    PRODUCTS: {
+        "ProductID": to_int32,
+        "Category": blank_to_null,
+        "UnitPrice": parse_money,
+        "ModifiedDate": parse_timestamp,
+    },
+    ORDERS: {
+        "OrderID": to_int64,
+        "CustomerID": to_int32,
+        "OrderDate": parse_date,
+        "ModifiedDate": parse_timestamp,
+    },
+    ORDER_DETAILS: {
+        "OrderDetailID": to_int64,
+        "OrderID": to_int64,
+        "ProductID": to_int64,
+        "Quantity": parse_int32,
+        "UnitPrice": parse_money,
+        "ModifiedDate": parse_timestamp,
     },
-    PRODUCTS: {"ProductID": to_int32, "Category": blank_to_null, "UnitPrice": parse_money},
-    ORDERS: {"CustomerID": to_int32, "OrderDate": parse_date},
-    ORDER_DETAILS: {"Quantity": parse_int32, "UnitPrice": parse_money},
 }
 
 

@@ -143,20 +143,21 @@ def dq_issue_profile(lake: Lake) -> DataFrame:
                 sv.MISSING_REGION_NAME: r.verdict(sv.MISSING_REGION_NAME),
                 sv.MISSING_COUNTRY: r.verdict(sv.MISSING_COUNTRY),
             }
+        if entity not in (PRODUCTS, REGIONS):
+            counts = t.agg(*[F.count_if(c).alias(label) for label, c in issues.items()])
+            frames.append(_issue_rows(entity, counts, list(issues)))
+            continue
+        # Repeated keys are tolerated there: count every row of a repeated key.
         names = [f"_i{i}" for i in range(len(issues))]
         key = KEYS[entity]
         per_key = t.groupBy(key).agg(
             F.count(F.lit(1)).alias("_n"),
             *[F.count_if(c).alias(n) for n, c in zip(names, issues.values())],
         )
-        totals = [F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(label) for n, label in zip(names, issues)]
-        labels = list(issues)
-        if entity in (PRODUCTS, REGIONS):
-            # Repeated keys are tolerated there: count every row of a repeated key.
-            dup = f"Duplicate {key}"
-            totals.insert(0, F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).cast("long").alias(dup))
-            labels.insert(0, dup)
-        frames.append(_issue_rows(entity, per_key.agg(*totals), labels))
+        repeated = F.sum(F.when(F.col("_n") > 1, F.col("_n")))
+        sums = {f"Duplicate {key}": repeated} | {label: F.sum(n) for n, label in zip(names, issues)}
+        totals = [F.coalesce(total, F.lit(0)).cast("long").alias(label) for label, total in sums.items()]
+        frames.append(_issue_rows(entity, per_key.agg(*totals), list(sums)))
     return union_all(frames)
 
 
@@ -167,12 +168,6 @@ def dq_reconciliation(lake: Lake) -> DataFrame:
     )
 
 
-def entity_ledger(lake: Lake, entity: str) -> DataFrame:
-    return lake.refined(entity).ledger().select(
-        "TableName", "BronzeRows", "QuarantinedRows", "ValidRows", "DroppedRows"
-    )
-
-
 def dropped_rows(lake: Lake) -> DataFrame:
     """Raw rows that reach neither Silver nor quarantine, by entity and key."""
     return union_all([

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from assayer.functions import full_name, line_amount, zero_fill
 from assayer.plans.bronze import CUSTOMERS, ORDER_DETAILS, ORDERS, PRODUCTS, REGIONS
 from assayer.plans.silver import Lake
+from assayer.sources.tables import read_table, write_overwrite
 
 FACT_SALES = "fact_sales"
 DIM_CUSTOMER = "dim_customer"
@@ -155,6 +156,12 @@ class Gold:
             self._cache[name] = build()
         return self._cache[name]
 
+    def store_fact(self, path: str) -> Gold:
+        """Write the fact to ``path``; every table asked for later is built from what was written."""
+        write_overwrite(self.fact_sales(), path)
+        self._cache = {FACT_SALES: read_table(self.lake.spark, path)}
+        return self
+
     def fact_sales(self) -> DataFrame:
         lk = self.lake
         return self._memo(FACT_SALES, lambda: fact_sales(

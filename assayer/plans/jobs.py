@@ -27,6 +27,7 @@ from assayer.plans.gold import (
     customer_360, customer_sales, dim_customer, dim_product, dim_region, fact_sales, sales_daily,
 )
 from assayer.plans.silver import Lake
+from assayer.session import new_work_root
 from assayer.sources import control as ctl
 from assayer.sources.tables import path_exists, read_table, table_path, write_merge_schema, write_overwrite
 
@@ -227,7 +228,7 @@ def evolve_customer_360_schema(spark: SparkSession, lake: Lake, path: str) -> Da
     """
     from assayer.plans.gold import Gold
 
-    c360 = Gold(lake).customer_360()
+    c360 = Gold(lake).store_fact(f"{new_work_root(spark, 'fact')}/fact_sales").customer_360()
     write_overwrite(c360, path)
     second = c360.drop("SignupDate").withColumn(
         "Segment", F.when(F.col("TotalOrders") > 0, F.lit("buyer")).otherwise(F.lit("prospect"))

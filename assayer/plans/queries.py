@@ -121,6 +121,11 @@ def _gold(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF) -> Gold
     return Gold(_lake(spark, sf_dir, as_of))
 
 
+def _gold_with_stored_fact(spark: SparkSession, sf_dir: str, as_of: date) -> Gold:
+    """For reports that use the fact more than once: it is computed and written first, then read."""
+    return _gold(spark, sf_dir, as_of).store_fact(f"{new_work_root(spark, 'fact')}/fact_sales")
+
+
 def fact_sales(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     return _gold(spark, sf_dir, as_of).fact_sales()
 
@@ -164,7 +169,7 @@ def inactive_customers(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_A
 
 
 def sales_consistency_check(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return checks.sales_consistency_check(_gold(spark, sf_dir, as_of))
+    return checks.sales_consistency_check(_gold_with_stored_fact(spark, sf_dir, as_of))
 
 
 def approx_daily_order_counts(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -172,7 +177,7 @@ def approx_daily_order_counts(spark: SparkSession, sf_dir: str, as_of: date = DE
 
 
 def gold_counts(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return checks.gold_counts(_gold(spark, sf_dir, as_of))
+    return checks.gold_counts(_gold_with_stored_fact(spark, sf_dir, as_of))
 
 
 def fact_join_losses(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -272,7 +277,7 @@ serving_violations_customer_360 = _violations("customer_360")
 
 def serving_violations(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """All serving-constraint breaches of the six Gold tables; a load needs all zeros."""
-    gold = _gold(spark, sf_dir, as_of)
+    gold = _gold_with_stored_fact(spark, sf_dir, as_of)
     return serving.all_violations({name: gold.table(name) for name in serving.CONTRACTS})
 
 
@@ -296,16 +301,11 @@ def metadata_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def csv_ingest_order_details(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Land raw order lines as header CSV, read them back with declared types."""
+    """Land raw order lines as header CSV, read them back and type them."""
     root = new_work_root(spark, "csv")
     raw = spark.read.parquet(bronze.raw_path(sf_dir, bronze.RAW_TABLES[ORDER_DETAILS]))
     land_csv(raw, root)
-    schema = _standardized_schema(spark, sf_dir, ORDER_DETAILS)
-    return read_csv(spark, root, schema)
-
-
-def _standardized_schema(spark: SparkSession, sf_dir: str, entity: str):
-    return _lake(spark, sf_dir).standardized_view(entity).schema
+    return bronze.typed(read_csv(spark, root), ORDER_DETAILS)
 
 
 # -------------------------------------------------------------- write jobs

@@ -24,25 +24,6 @@ RECOMMENDED_CONF = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-    return spark
-
-
-def local_session(app: str = "assayer", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A local session for tests and single-machine runs."""
-    builder = (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.ui.enabled", "false")
-    )
-    for key, value in RECOMMENDED_CONF.items():
-        builder = builder.config(key, value)
-    return builder.getOrCreate()
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
+from assayer.functions import parse_timestamp
 from assayer.sources.csv import read_csv
 from assayer.sources.tables import write_overwrite
 
@@ -114,9 +115,8 @@ def incremental_extract(df: DataFrame, column: str, after: datetime | None) -> D
     with a NULL watermark are never extracted, and rows that land late with an
     older value are missed; a strict bookmark cannot see either.
     """
-    if after is None:
-        return df.where(F.col(column).isNotNull())
-    return df.where(F.col(column) > timestamp_literal(after))
+    changed = parse_timestamp(column)
+    return df.where(changed.isNotNull() if after is None else changed > timestamp_literal(after))
 
 
 def timestamp_literal(value: datetime):
@@ -126,5 +126,5 @@ def timestamp_literal(value: datetime):
 
 def new_watermark(extracted: DataFrame, column: str, after: datetime | None) -> datetime | None:
     """The latest extracted watermark value, or ``after`` when nothing was extracted."""
-    latest = extracted.agg(F.max(column).alias("m")).first()["m"]
+    latest = extracted.agg(F.max(parse_timestamp(column)).alias("m")).first()["m"]
     return latest if latest is not None else after

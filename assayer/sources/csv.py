@@ -1,17 +1,11 @@
-"""Header CSV landing and typed reads with a declared schema.
-
-Raw extracts often arrive as header CSV. Reading them with a declared schema
-avoids Spark's inference pass, which scans the whole input once before the
-real read, and pins the types instead of guessing them from the data.
-"""
+"""Header CSV files, as raw extracts often arrive."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-# Timestamps are written and read with all six fractional digits, so a round
-# trip keeps microseconds.
+# Timestamps are written with all six fractional digits, so a round trip keeps
+# microseconds.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
@@ -26,18 +20,10 @@ def land_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read header CSV; with ``schema`` the types are declared, otherwise inferred.
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read header CSV with every column as text, in one pass.
 
-    Fields that do not parse as their declared type become NULL (permissive
-    mode) rather than failing the read.
+    Types are left to the entity's column cleaners. Inferred types would
+    depend on the data, and Spark's own CSV parser reads ``12,50`` as 1250.
     """
-    reader = (
-        spark.read.option("header", "true")
-        .option("mode", "PERMISSIVE")
-        .option("timestampNTZFormat", TIMESTAMP_FORMAT)
-        .option("timestampFormat", TIMESTAMP_FORMAT)
-    )
-    if schema is None:
-        return reader.option("inferSchema", "true").csv(path)
-    return reader.schema(schema).csv(path)
+    return spark.read.option("header", "true").csv(path)

@@ -67,10 +67,6 @@ def ensure_row_id(df: DataFrame) -> DataFrame:
     ).checkpoint(eager=True)
 
 
-def drop_row_id(df: DataFrame) -> DataFrame:
-    return df.drop(*ROW_ID)
-
-
 def write_overwrite(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
     """Replace a table in full; earlier contents are not kept."""
     df.write.format(fmt).mode("overwrite").save(path)

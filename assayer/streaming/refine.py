@@ -26,7 +26,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.operators.rules import REASONS, REJECTION_REASON, SURVIVOR, TO_SILVER, EntitySpec, refine
+from assayer.operators.rules import REASONS, REJECTION_REASON, TO_SILVER, EntitySpec, refine
 from assayer.plans import bronze
 from assayer.sources.tables import ROW_ID, is_directory, path_exists
 from assayer.streaming.buckets import BATCH, BUCKET, DEFAULT_WIDTH, bucket_of, read_buckets, touched_buckets, write_partitions
@@ -155,7 +155,3 @@ def seed(spark: SparkSession, tables: StreamTables, rows: DataFrame, entity: str
     land(rows, tables, entity, -1, width)
     recompute(spark, tables, None, spec, width)
     spark.range(1).write.mode("overwrite").parquet(record)
-
-
-def survivors_of(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    return spark.read.parquet(tables.outcomes).where(F.col(SURVIVOR))

@@ -7,12 +7,13 @@ import os
 import tempfile
 from collections import Counter
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from assayer.plans import jobs, queries as q
-from assayer.plans.bronze import CUSTOMERS, ENTITIES, ORDERS
+from assayer.plans.bronze import CUSTOMERS, ENTITIES, ORDER_DETAILS, ORDERS, typed
 from assayer.plans.silver import DEFAULT_AS_OF, Lake
 from assayer.sources import control as ctl
 from assayer.sources import tables
@@ -167,11 +168,26 @@ def test_evolve_schema_keeps_old_column_as_null(spark, tiny):
 def test_csv_round_trip_keeps_values(spark, tiny):
     got = q.csv_ingest_order_details(spark, tiny)
     want = q.standardize_order_details(spark, tiny)
-    key = ["OrderDetailID", "OrderID", "ProductID", "ModifiedDate"]
-    assert bag(got.select(*key)) == bag(want.select(*key))
-    # Values agree wherever the text was unambiguous.
-    both = got.where(F.col("Quantity").isNotNull() & F.col("UnitPrice").isNotNull())
-    assert bag(both) <= bag(want)
+    assert got.dtypes == want.dtypes
+    assert bag(got) == bag(want)
+
+
+def test_csv_source_is_typed_by_the_cleaners(spark, tmp_path):
+    # Order lines made up for this test; every Quantity is a number, so inference would take 2.5 for a decimal.
+    (tmp_path / "lines.csv").write_text(
+        "OrderDetailID,OrderID,ProductID,Quantity,UnitPrice,ModifiedDate\n"
+        '1,5000000000,3,2.5,"12,50",2024-01-02T03:04:05.000006\n'
+        "2,7,x,4,12.505,soon\n"
+    )
+    source = ctl.Source("OrderDetails", "CSV", "lines.csv", "ModifiedDate", "bronze/OrderDetails", "Incremental")
+    raw = ctl.read_source(spark, str(tmp_path), source)
+    changed = dt.datetime(2024, 1, 2, 3, 4, 5, 6)
+    assert bag(typed(raw, ORDER_DETAILS)) == Counter({
+        (1, 5000000000, 3, None, None, changed): 1,
+        (2, 7, None, 4, Decimal("12.51"), None): 1,
+    })
+    assert ctl.incremental_extract(raw, "ModifiedDate", dt.datetime(2024, 1, 1)).count() == 1
+    assert ctl.new_watermark(raw, "ModifiedDate", None) == changed
 
 
 def test_orders_job_reads_stored_customers(spark, tiny):

@@ -26,6 +26,11 @@ def test_no_python_no_cartesian_no_window(spark, sf001, name):
     assert "Window" not in plan
 
 
+@pytest.mark.parametrize("name", ["serving_violations", "sales_consistency_check", "gold_counts"])
+def test_reports_read_a_stored_fact(spark, sf001, name):
+    assert "bronze_order_details" not in plan_text(getattr(q, name)(spark, sf001))
+
+
 def test_watermark_filter_reaches_the_scan(spark, sf001):
     df = q.incremental_extract(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()

@@ -1,15 +1,19 @@
 """Remove passages of several lines that occur in more than one place.
 
-Lines are gathered into chunks whose borders depend on the lines themselves: a
-chunk ends where a rolling hash over the last line hashes hits a fixed
-pattern. The same passage is therefore cut in the same way wherever it stands,
-even if lines were added before it. Chunks of several lines that occur again
-are compared byte by byte; the first occurrence stays.
+A passage is a run of two or more lines, so it is found by its pairs of
+adjacent lines. Lines are gathered into chunks whose borders depend on the
+lines themselves: a chunk ends where a rolling hash over the last line hashes
+hits a fixed pattern. The same passage is therefore cut in the same way
+wherever it stands, even if lines were added before it. Whole chunks are looked
+up first; the pairs of those that are new, such as the chunks at a passage's
+ends, are looked up one by one. The first occurrence stays.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import pandas as pd
 import xxhash
@@ -40,81 +44,84 @@ def chunks(text: str | None) -> Iterator[tuple[int, list[str]]]:
         yield start, lines[start:]
 
 
-def _shared_form(lines: list[str]) -> str | None:
-    """What is compared of a chunk; None for chunks of a single line or of white space."""
-    joined = "\n".join(lines)
-    return joined if len(lines) > 1 and joined.strip() else None
+def _name(content: bytes) -> str:
+    """128 bits of SHA-256: equal names stand for equal contents."""
+    return hashlib.sha256(content).hexdigest()[:32]
 
 
-def _chunk_rows(with_text: bool):
-    def build(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for i, version, text in batch.itertuples(index=False):
-                for start, lines in chunks(text):
-                    shared = _shared_form(lines)
-                    if shared is not None:
-                        h = int.from_bytes(xxhash.xxh3_64_digest(shared.encode()), "big", signed=True)
-                        rows.append((i, version, start, h, shared if with_text else None))
-            yield pd.DataFrame(rows, columns=["id", "version", "start", "h", "chunk"]).astype({"id": "Int64"})
+def _chunk_rows(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each chunk's pairs of adjacent lines, the last of them with the line after the chunk."""
+    for batch in batches:
+        rows = []
+        for i, version, text in batch.itertuples(index=False):
+            lines = (text or "").split("\n")
+            pairs = [_name(f"{a}\n{b}".encode()) if a.strip() or b.strip() else "" for a, b in pairwise(lines)]
+            for start, chunk in chunks(text):
+                own = pairs[start : start + len(chunk)]
+                if any(own):
+                    rows.append((i, version, start, len(own), _name("".join(own).encode()), own))
+        yield pd.DataFrame(rows, columns=["id", "version", "start", "n", "h", "pairs"]).astype({"id": "Int64"})
 
-    return build
 
+def _marked(places: DataFrame) -> DataFrame:
+    """``places`` with ``again``: whether its content ``h`` stood in an earlier place that it doesn't overlap."""
+    place = F.struct("id", "version", "start")
+    firsts = places.groupBy("h").agg(F.min(place).alias("first"), F.count("*").alias("group_size"))
+    found = with_group(places, saved(firsts.where("group_size > 1")), "h", "id")
+    overlaps = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("version") == F.col("first.version"))
+    overlaps &= F.col("start") - F.col("first.start") < 2
+    again = F.col("first").isNotNull() & ~F.coalesce(overlaps, F.lit(False))
+    return found.withColumn("again", again).drop("first", "group_size")
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """The chunks that are to go: ``id``, ``version`` and ``starts``, their first lines.
 
-    ``docs`` has ``id``, ``version`` and ``text``. Of equal chunks the one with
-    the smallest id (null before all others), then line, stays. Different chunks with one hash, should
-    there be any, all stay.
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """The line pairs that stood earlier: ``id``, ``version`` and ``runs`` (first line ``start``, ``n`` pairs).
+
+    ``docs`` has ``id``, ``version`` and ``text``. Earlier is what has the
+    smaller id (null before all others), then version, then line. Pairs are
+    looked up one by one only where their chunk as a whole is new.
     """
-    schema = "id long, version long, start int, h long, chunk string"
-    places = saved(docs.mapInPandas(_chunk_rows(False), schema).drop("chunk"))
-    repeated = saved(places.groupBy("h").count().where("count > 1").select("h"))
-    texts = docs.mapInPandas(_chunk_rows(True), schema).join(repeated, "h")
-    firsts = (
-        texts.groupBy("h", "chunk")
-        .agg(F.min(F.struct("id", "version", "start")).alias("first"), F.count("*").alias("group_size"))
-        .groupBy("h")
-        .agg(F.count("*").alias("contents"), F.first("first").alias("first"), F.sum("group_size").alias("group_size"))
-        .where("contents = 1")
-        .select("h", "first", "group_size")
-    )
-    again = with_group(places, saved(firsts), "h", "id").where("first is not null and struct(id, version, start) != first")
-    return again.groupBy("id", "version").agg(F.collect_list("start").alias("starts"))
+    places = docs.mapInPandas(_chunk_rows, "id long, version long, start int, n int, h string, pairs array<string>")
+    marked = saved(_marked(saved(places)))
+    pairs = marked.where("not again").select("id", "version", F.col("start").alias("from"), F.posexplode("pairs").alias("i", "h"))
+    pairs = pairs.where("h != ''").select("id", "version", (F.col("from") + F.col("i")).alias("start"), F.lit(1).alias("n"), "h")
+    again = marked.drop("pairs").union(_marked(pairs).select("id", "version", "start", "n", "h", "again")).where("again")
+    return again.groupBy("id", "version").agg(F.collect_set(F.struct("start", "n")).alias("runs"))
+
+
+def _cut(text: str, runs: Iterable[dict]) -> tuple[str, int]:
+    """The text without the lines of the given pairs, and their number. White space between them goes too."""
+    lines, gone = text.split("\n"), set()
+    for r in runs:
+        for i in range(r["start"], r["start"] + r["n"]):
+            if lines[i].strip() or lines[i + 1].strip():
+                gone |= {i, i + 1}
+    for a, b in pairwise(sorted(gone)):
+        if b - a > 1 and not any(x.strip() for x in lines[a + 1 : b]):
+            gone.update(range(a + 1, b))
+    return "\n".join(x for i, x in enumerate(lines) if i not in gone), len(gone)
 
 
 def remove_repeated_chunks(
     docs: DataFrame, text: str = "text", key: str = "doc_id", removed: str | None = None
 ) -> DataFrame:
-    """``docs`` with the repeated chunks cut from their texts; every row stays.
+    """``docs`` without the runs of two or more lines that stand in an earlier place; every row stays.
 
-    A text that consists of repeated chunks becomes empty, a null text stays
-    null. Rows that repeat a key are told apart by their texts, and rows that
-    agree in both keep equal texts. ``removed`` names a column to add with the
-    number of lines that went.
+    The first occurrence of each line always stays. A text that consists of
+    repeated lines becomes empty, a null text stays null. Rows that repeat a
+    key are told apart by their texts, and rows that agree in both keep equal
+    texts. ``removed`` names a column to add with the number of lines that went.
     """
     version = F.xxhash64(text)
     rows = docs.select(F.col(key).cast("long").alias("id"), version.alias("version"), F.col(text).alias("text"))
-    gone = repeated_chunks(rows).withColumnsRenamed({"id": "_id", "version": "_version", "starts": "_starts"})
+    gone = repeated_passages(rows).withColumnsRenamed({"id": "_id", "version": "_version", "runs": "_runs"})
 
     @F.pandas_udf("text string, lines int")
-    def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
-        out = []
-        for whole, drop in zip(texts, starts, strict=True):
-            if drop is None or whole is None:
-                out.append((whole, 0))
-                continue
-            drop, kept, lines = set(drop), [], 0
-            for start, chunk in chunks(whole):
-                if start in drop:
-                    lines += len(chunk)
-                else:
-                    kept += chunk
-            out.append(("\n".join(kept), lines))
+    def cut(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
+        out = [(t, 0) if r is None or t is None else _cut(t, r) for t, r in zip(texts, runs, strict=True)]
         return pd.DataFrame(out, columns=["text", "lines"])
 
     same = F.col(key).cast("long").eqNullSafe(F.col("_id")) & (version == F.col("_version"))
-    cleaned = docs.join(gone, same, "left").withColumn("_cut", cut(F.col(text), F.col("_starts")))
+    cleaned = docs.join(gone, same, "left").withColumn("_cut", cut(F.col(text), F.col("_runs")))
     columns = [F.col("_cut.text").alias(c) if c == text else F.col(c) for c in docs.columns]
     return cleaned.select(*columns, *([F.col("_cut.lines").alias(removed)] if removed else []))

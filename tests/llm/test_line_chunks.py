@@ -46,5 +46,25 @@ def test_repeated_passages_go_from_later_documents(spark):
     assert (kept[500].text, kept[501].text, kept[502].text, kept[503].text) == (None, "", "\n\n\n", "\n\n\n")
 
 
+def test_every_run_of_two_lines_or_more_goes(spark):
+    rng, texts, wanted = random.Random(2), [], []
+    for i in range(400):
+        lines = [f"{i} {j}" for j in range(rng.randint(2, 8))]
+        if i >= 100:
+            source = texts[rng.randrange(100)]
+            start, n = rng.randrange(len(source)), rng.randint(1, 4)
+            run = source[start : start + n]
+            wanted.append("\n".join(lines if len(run) > 1 else lines[:1] + run + lines[1:]))
+            lines[1:1] = run
+        else:
+            wanted.append("\n".join(lines))
+        texts.append(lines)
+    odd = ["a\na\na", "b\nb\nb\nb", "x\n\n\n\ny", "new\nx\n\n\n\ny"]
+    wanted += ["a\na\na", "b\nb", "x\n\n\n\ny", "new"]
+    rows = [(i, t, "", 0) for i, t in enumerate(["\n".join(t) for t in texts] + odd)]
+    got = dict(line_chunks.remove_repeated_chunks(spark.createDataFrame(rows, SCHEMA)).select("doc_id", "text").collect())
+    assert [got[i] for i in range(len(rows))] == wanted
+
+
 def test_empty_table(spark):
     assert line_chunks.remove_repeated_chunks(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -1,9 +1,11 @@
 """Toxic documents and the sentences that make them so.
 
 Only whole documents are labelled, though a few sentences decide. Each
-sentence gets a probability from its words; a document is toxic if any of its
-sentences is (noisy-or). Fitting that to the documents' labels teaches the
-model which sentences offend.
+sentence gets a probability from its words, and a document is as toxic as its
+worst sentence. Fitting that to the documents' labels teaches the model which
+sentences offend. Labels that no sentence explains go into a base rate that
+counts once for a document. So nothing adds up over the harmless sentences of
+a long text.
 """
 
 from __future__ import annotations
@@ -31,10 +33,11 @@ SCORED = "key long, score double, sentences array<struct<start: int, end: int, s
 
 @dataclass
 class Model:
-    """Weights of words in a sentence, and the weight that every sentence has."""
+    """Weights of words in a sentence, the weight that each sentence with such words has, and that of a document."""
 
     words: dict[str, float]
     bias: float
+    base: float
 
     def sentences(self, text: str) -> Iterator[tuple[int, int, float]]:
         """Start, end and score of each sentence that holds a known word."""
@@ -47,8 +50,8 @@ class Model:
     def score(self, text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
         """Probability that the text is toxic, and its offending sentences, worst first."""
         scored = list(self.sentences(text or ""))
-        plain = (len(_SENTENCE.findall(text or "")) - len(scored)) * np.log1p(-_sigmoid(self.bias))
-        score = 1 - np.exp(plain + sum(np.log1p(-min(p, 1 - 1e-12)) for _, _, p in scored))
+        worst = max((p for _, _, p in scored), default=0.0)
+        score = 1 - (1 - _sigmoid(self.base)) * (1 - worst) if text else 0.0
         return float(score), sorted((s for s in scored if s[2] >= 0.5), key=lambda s: (-s[2], s[0]))
 
 
@@ -60,12 +63,12 @@ def fit(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> Model:
     """Fit a model to documents with ``text`` and ``toxic`` (0 or 1).
 
     Uses at most ``training_docs`` documents, chosen by a hash of the text;
-    null texts and labels are left out. Without examples of both labels no
+    null labels and null or empty texts are left out. Without examples of both labels no
     text is toxic to the model.
     """
     spark = labelled.sparkSession
     sample = (
-        labelled.where("text is not null and toxic is not null")
+        labelled.where("text != '' and toxic is not null")
         .select("text", F.col("toxic").cast("int").alias("toxic"))
         .withColumn("chance", F.xxhash64("text", "toxic"))
         .orderBy("chance")
@@ -87,7 +90,7 @@ def fit(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> Model:
     # The empty word counts the documents. The words kept are those whose share differs most between the labels.
     totals = counts.where("word = ''").first()
     if not totals or not totals.clean or not totals.toxic:
-        return Model({}, -30.0)
+        return Model({}, -30.0, -30.0)
     clean, toxic = F.col("clean") / totals.clean, F.col("toxic") / totals.toxic
     share = (F.col("clean") + F.col("toxic")) / (totals.clean + totals.toxic)
     contrast = F.abs(toxic - clean) / F.sqrt(share * (1.0001 - share))
@@ -100,17 +103,20 @@ def fit(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> Model:
             rows = []
             for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
                 found = [[place[w] for w in place.keys() & _WORD.findall(s)] for s in _SENTENCE.findall(text.lower())]
-                rows.append((toxic, [sorted(f) for f in found if f], sum(not f for f in found)))
-            yield pd.DataFrame(rows, columns=["toxic", "known", "plain"])
+                rows.append((toxic, [sorted(f) for f in found if f]))
+            yield pd.DataFrame(rows, columns=["toxic", "known"])
 
-    rows = sample.mapInPandas(features, "toxic int, known array<array<int>>, plain int").toPandas()
+    rows = sample.mapInPandas(features, "toxic int, known array<array<int>>").toPandas()
     return _fit(rows, words)
 
 
 def _fit(rows: pd.DataFrame, words: list[str], steps: int = 400, rate: float = 0.1, decay: float = 2e-4) -> Model:
-    """Gradient ascent (Adam) on the likelihood of the documents' labels."""
+    """Gradient ascent (Adam) on the likelihood of the documents' labels.
+
+    At first any sentence may make its document toxic (noisy-or), which finds
+    the words that offend; then only the worst one, as in scoring.
+    """
     y = (rows["toxic"].to_numpy() == 1).astype(float)
-    plain = rows["plain"].to_numpy().astype(float)
     doc, sentence, word = [], [], []
     for d, known in enumerate(rows["known"]):
         for s in known:
@@ -118,22 +124,25 @@ def _fit(rows: pd.DataFrame, words: list[str], steps: int = 400, rate: float = 0
             word.extend(s)
             doc.append(d)
     doc, sentence, word = (np.array(x, np.int64) for x in (doc, sentence, word))
-    weights = np.zeros(len(words) + 1)
-    weights[-1] = -5.0
+    weights = np.zeros(len(words) + 2)
+    weights[-2:] = -5.0  # of a sentence, and of a document
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
-        p = _sigmoid(weights[-1] + np.bincount(sentence, weights[word], len(doc)))
+        p = _sigmoid(weights[-2] + np.bincount(sentence, weights[word], len(doc)))
+        if step > steps // 2:
+            worst = np.zeros(len(y))
+            np.maximum.at(worst, doc, p)
+            p = np.where(p < worst[doc], 0.0, p)
         base = _sigmoid(weights[-1])
-        clean = np.exp(np.bincount(doc, np.log1p(-np.minimum(p, 1 - 1e-9)), len(y)) + plain * np.log1p(-base))
+        clean = (1 - base) * np.exp(np.bincount(doc, np.log1p(-np.minimum(p, 1 - 1e-9)), len(y)))
         pull = (y - (1 - clean)) / np.maximum(1 - clean, 1e-9)
         by_sentence = p * pull[doc]
-        up = np.append(
-            np.bincount(word, by_sentence[sentence], len(words)), by_sentence.sum() + (plain * base * pull).sum()
-        ) / len(y)
-        up[:-1] -= decay * weights[:-1]
+        by_word = np.bincount(word, by_sentence[sentence], len(words))
+        up = np.append(by_word, [by_sentence.sum(), base * pull.sum()]) / len(y)
+        up[:-2] -= decay * weights[:-2]
         mean, square = 0.9 * mean + 0.1 * up, 0.999 * square + 0.001 * up**2
         weights += rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return Model(dict(zip(words, weights[:-1].tolist(), strict=True)), float(weights[-1]))
+    return Model(dict(zip(words, weights[:-2].tolist(), strict=True)), *weights[-2:].tolist())
 
 
 def score_documents(docs: DataFrame, model: Model, text: str = "text", key: str = "doc_id") -> DataFrame:

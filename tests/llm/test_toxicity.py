@@ -52,6 +52,16 @@ def test_held_out_accuracy_and_sentences(corpus):
     assert scores[2000] == scores[2001] == 0 and scores[2002] < 0.5 and scores[2003] < 0.5 and scores[None] > 0.5
 
 
+def test_length_alone_is_not_toxic(corpus):
+    model = toxicity.fit_to_labels(*corpus)
+    rng = random.Random(7)
+    known, bad = sorted(model.words.keys() & set(WORDS)), {b.lower() for b in BAD}
+    assert known and not bad & set(known)
+    clean = ". ".join(" ".join(rng.choices(WORDS, k=8)) for _ in range(100_000))
+    assert model.score(clean)[0] < 0.5 and model.score("unknown words. " * 100_000)[0] < 0.5
+    assert model.score(f"{clean}. {BAD[0]} you.")[0] > 0.5  # made up for the test
+
+
 def test_without_examples_nothing_is_toxic(corpus):
     docs, labels = corpus
     model = toxicity.fit_to_labels(docs, labels.where("toxic = 0"))

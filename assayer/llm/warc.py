@@ -4,7 +4,8 @@ A capture whose payload is already stored becomes a revisit record that
 refers to the stored one. The reader checks every record (compression
 checksum, block length, payload digest). Where a check fails it searches for
 the next gzip member or version line that starts a valid record, goes on from
-there and reports the bytes between as a gap.
+there and reports the bytes between as a gap. The contents of a member are
+searched in the same way, as far as it can be unpacked.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ from assayer.llm.common import saved, with_group
 RECORDS_PER_ARCHIVE = 5000
 _PART = 1 << 16
 _START = re.compile(rb"\x1f\x8b\x08|(?<![^\n])WARC/1\.[01]\r\n")
+_LINE = re.compile(rb"(?<![^\n])WARC/1\.[01]\r\n")
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _BREAK = b"\r\n\r\n"
+_ALGORITHMS = {"md5", "sha1", "sha224", "sha256", "sha384", "sha512"}
 
 FOUND = (
     "archive string, start long, end long, record_type string, record_id string, url string, refers_to string, "
@@ -38,11 +41,12 @@ FOUND = (
 
 @dataclass
 class Record:
-    """One record: its WARC headers (names in lower case), HTTP headers and payload."""
+    """One record: its WARC headers (names in lower case), HTTP headers, payload, and whether a digest proves that."""
 
     headers: dict[str, str]
     http: dict[str, str]
     payload: bytes
+    proven: bool = False
 
 
 def digest(payload: bytes) -> str:
@@ -50,6 +54,17 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def _agrees(payload: bytes, stated: str) -> bool | None:
+    """Whether a payload has the stated digest (``algorithm:value``, in base 16, 32 or 64); None if that can't be told."""
+    name, _, value = stated.partition(":")
+    name = name.strip().lower().replace("-", "")
+    if name not in _ALGORITHMS:
+        return None
+    own, value = hashlib.new(name, payload, usedforsecurity=False).digest(), value.strip().rstrip("=")
+    coded = base64.b32encode(own).decode().rstrip("="), own.hex().upper()
+    return value.upper() in coded or value == base64.b64encode(own).decode().rstrip("=")
+
+
 def build_record(record_id: str, url: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
     """A response record, or a revisit record without the payload if it refers to another."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
@@ -92,57 +107,80 @@ def _parse(data: bytes, at: int) -> tuple[Record, int]:
     if headers.get("content-type", "").startswith("application/http"):
         head, _, block = block.partition(_BREAK)
         http = _headers(head)
-    wanted = headers.get("warc-payload-digest", "").removeprefix("sha1:")
-    if wanted and headers.get("warc-type") == "response" and digest(block) != wanted:
+    agrees = _agrees(block, headers.get("warc-payload-digest", "")) if headers.get("warc-type") == "response" else None
+    if agrees is False:
         raise ValueError("wrong payload digest")
-    return Record(headers, http, block), end + len(_BREAK)
+    return Record(headers, http, block, bool(agrees)), end + len(_BREAK)
+
 
+def _member(data: bytes, at: int) -> tuple[bytes, int, str]:
+    """Contents of the gzip member at a position, where it ends, and what is wrong with it.
 
-def _member(data: bytes, at: int) -> tuple[bytes, int]:
-    """Contents of the gzip member at a position, and where it ends."""
+    Of a damaged member, the contents and the end are those before the place where that shows.
+    """
     unpack, view, out = zlib.decompressobj(31), memoryview(data), []
-    try:
-        while not unpack.eof:
-            if at >= len(data):
-                raise ValueError("member is cut off")
-            part = view[at : at + _PART]
+    while not unpack.eof:
+        if at >= len(data):
+            return b"".join(out), at, "member is cut off"
+        part, before = view[at : at + _PART], unpack.copy()
+        try:
             out.append(unpack.decompress(part))
-            at += len(part)
-    except zlib.error as e:
-        raise ValueError("damaged member") from e
-    return b"".join(out), at - len(unpack.unused_data)
-
-
-def _records_at(data: bytes, at: int) -> tuple[list[Record], int]:
-    if data[at : at + 2] != b"\x1f\x8b":
-        record, end = _parse(data, at)
-        return [record], end
-    inside, end = _member(data, at)
-    records, place = [], 0
-    while place < len(inside):
-        record, place = _parse(inside, place)
-        records.append(record)
-    return records, end
-
-
-def salvage(data: bytes) -> Iterator[tuple[int, int, Record | str]]:
-    """Every valid record of an archive with its first and last byte, and each gap with its problem."""
-    at, lost, problem = 0, None, ""
-    while at < len(data):
+        except zlib.error:
+            try:
+                while True:
+                    out.append(before.decompress(view[at : at + 1]))
+                    at += 1
+            except zlib.error:
+                return b"".join(out), at, "damaged member"
+        at += len(part)
+    return b"".join(out), at - len(unpack.unused_data), ""
+
+
+def _found_at(data: bytes, at: int, packed: bool) -> tuple[list[Record | str], int, str]:
+    """Records and problems at a position, where they end, and the problem that calls for a search from here."""
+    if not packed or data[at : at + 2] != b"\x1f\x8b":
         try:
-            records, end = _records_at(data, at)
+            record, end = _parse(data, at)
         except ValueError as e:
-            if lost is None:
-                lost, problem = at, str(e)
-            following = _START.search(data, at + 1)
-            at = following.start() if following else len(data)
-            continue
-        if lost is not None:
+            return [], at, str(e)
+        return [record], end, ""
+    inside, end, problem = _member(data, at)
+    found = [f for _, _, f in salvage(inside, packed=False)]
+    if problem:
+        # Damage garbles all that follows it, so records are sound up to the last one that its digest proves.
+        sound = [i for i, f in enumerate(found) if isinstance(f, Record) and (f.proven or problem != "damaged member")]
+        found = found[: sound[-1] + 1] if sound else []
+    elif found and not any(isinstance(f, Record) for f in found):
+        return [], at, str(found[0])
+    return found, end, problem
+
+
+def salvage(data: bytes, packed: bool = True) -> Iterator[tuple[int, int, Record | str]]:
+    """Every valid record of an archive with its first and last byte, and each gap with its problem.
+
+    What a gzip member holds has the member's place. Records from a damaged
+    member come before the gap that it leaves. Without ``packed`` no gzip
+    members are looked for.
+    """
+    at, lost, problem, read = 0, None, "", 0
+    while at < len(data):
+        found, end, wrong = _found_at(data, at, packed)
+        if (found or not wrong) and lost is not None:
             yield lost, at, problem
             lost = None
-        for record in records:
-            yield at, end, record
-        at = end
+        for f in found:
+            yield at, end, f
+        if not wrong:
+            at = end
+            continue
+        if lost is None:
+            lost, problem = at, wrong
+        if found:
+            read = end  # version lines up to here were seen when the member was unpacked
+        following = (_START if packed else _LINE).search(data, at + 1)
+        while following and following.start() < read and following[0][:1] == b"W":
+            following = _START.search(data, following.end())
+        at = following.start() if following else len(data)
     if lost is not None:
         yield lost, len(data), problem
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import random
 
 import pytest
 
@@ -64,6 +65,37 @@ def test_records_after_damage_are_recovered(pack):
     assert [a for a, _, _ in found][1:] == [b for _, b, _ in found][:-1]
 
 
+def kept(data):
+    return [f.headers["warc-record-id"][10:-1] for _, _, f in warc.salvage(data) if not isinstance(f, str)]
+
+
+def test_one_member_of_many_records_is_salvaged():
+    # The damage is made up for the test.
+    parts = [record(i, random.Random(i).randbytes(30_000), "urn:page:0" if i == 2 else None) for i in range(9)]
+    bad = parts[4][:-100] + b"?" + parts[4][-99:]
+    data = gzip.compress(b"".join([*parts[:4], bad, *parts[5:]]))
+    assert kept(data) == list("01235678")
+    assert [f for _, _, f in warc.salvage(data) if isinstance(f, str)] == ["wrong payload digest"]
+    whole, after = gzip.compress(b"".join(parts)), gzip.compress(record(9, b"next"))
+    assert kept(whole[:-40_000]) == list("0123456")
+    for place in (-3, -6):  # length and checksum
+        broken = bytearray(whole)
+        broken[place] ^= 0xFF
+        found = list(warc.salvage(bytes(broken) + after))
+        assert kept(bytes(broken) + after) == list("0123456789")
+        assert [x for x in found if isinstance(x[2], str)] == [(0, len(whole), "damaged member")]
+
+
+@pytest.mark.parametrize("name", ["sha1", "sha256", "SHA-256", "md5", "unknown"])
+def test_digests_are_checked_by_their_algorithm(name):
+    payload = b"payload"
+    own = hashlib.new({"SHA-256": "sha256", "unknown": "sha1"}.get(name, name), payload).digest()
+    for value in (own.hex(), base64.b32encode(own).decode()):
+        data = record(1, payload).replace(f"sha1:{warc.digest(payload)}".encode(), f"{name}:{value}".encode())
+        assert kept(data) == ["1"]
+        assert kept(data.replace(b"\r\n\r\npayload", b"\r\n\r\nPayload")) == ["1"] * (name == "unknown")
+
+
 def test_large_member_ends_with_a_zero_byte(spark, tmp_path):
     pages = spark.createDataFrame([(1, "", "0123456789abcdef" * (1 << 20)), (2, "", "b")], "page_id long, url string, html string")
     warc.write_archives(warc.plan_revisits(pages), str(tmp_path / "a"))

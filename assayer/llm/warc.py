@@ -202,19 +202,25 @@ def plan_revisits(pages: DataFrame, key: str = "page_id", html: str = "html", le
 
 
 def write_archives(captures: DataFrame, path: str, date: str = "2025-01-01T00:00:00Z") -> None:
-    """Write the rows of ``plan_revisits`` as archives with one gzip member per record."""
+    """Write the rows of ``plan_revisits`` as archives with one gzip member per record.
+
+    Records are named ``urn:page:<id>``; a page without an id gets a name of its own.
+    """
 
     def build(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             members = []
             for row in batch.itertuples(index=False):
-                other = None if pd.isna(row.refers_to) else f"urn:page:{int(row.refers_to)}"
-                record = build_record(f"urn:page:{row.id}", row.url, bytes(row.payload), other, date)
+                record = build_record(row.name, row.url, bytes(row.payload), row.refers_to, date)
                 member = gzip.compress(record, 3, mtime=0)
                 # Members end with their length's high byte, which the line separator below supplies.
                 members.append((member if member[-1] == 0 else member + gzip.compress(b"", mtime=0))[:-1])
             yield pd.DataFrame({"member": members})
 
+    # Names are made here, as pandas turns whole numbers into fractions where one of them is missing.
+    unnamed = F.concat(F.lit("urn:page:none:"), F.monotonically_increasing_id())
+    name = F.coalesce(F.concat(F.lit("urn:page:"), "id"), unnamed).alias("name")
+    captures = captures.select(name, "url", "payload", F.concat(F.lit("urn:page:"), "refers_to").alias("refers_to"))
     # The text writer puts bytes unchanged into any store that Spark can write to.
     captures.mapInPandas(build, "member binary").select(F.col("member").cast("string")).write.option("lineSep", "\0").option(
         "maxRecordsPerFile", RECORDS_PER_ARCHIVE

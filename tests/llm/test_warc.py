@@ -36,6 +36,17 @@ def test_pages_round_trip(spark, tmp_path):
         first.setdefault(data, f"urn:page:{i}")
 
 
+def test_one_missing_id_leaves_the_others(spark, tmp_path):
+    large = (1 << 60) + 1
+    rows = [(large, "", "a"), (None, "", "b"), (None, "", "c"), (large + 1, "", "a"), (3, "", "d")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    warc.write_archives(warc.plan_revisits(pages).coalesce(1), str(tmp_path / "a"))
+    found = warc.read_archives(spark, str(tmp_path / "a"))
+    ids = found.select(warc.page_number("record_id"), warc.page_number("refers_to"), "record_id").collect()
+    assert {r[:2] for r in ids} == {(large, None), (None, None), (large + 1, large), (3, None)}
+    assert len({r.record_id for r in ids}) == len(rows)
+
+
 def test_small_payloads_are_stored_each_time(spark):
     pages = spark.createDataFrame([(1, "", "ab"), (2, "", "ab"), (3, "", "abc"), (4, "", "abc")], "page_id long, url string, html string")
     assert sorted((r.id, r.refers_to) for r in warc.plan_revisits(pages, least_bytes=3).collect()) == [(1, None), (2, None), (3, None), (4, 3)]

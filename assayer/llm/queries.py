@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.llm import block_names, bpe, fuzzy_passages, line_chunks, mixing, neighbors, ngram_join, toxicity, warc
+from assayer.llm import (
+    block_names,
+    bpe,
+    fuzzy_passages,
+    language_id,
+    line_chunks,
+    mixing,
+    neighbors,
+    ngram_join,
+    toxicity,
+    warc,
+)
 from assayer.session import new_work_root
 
 
@@ -84,3 +95,11 @@ def encode_and_decode(spark: SparkSession, folder: str, vocabulary_path: str | N
         F.sha2(bpe.joined_ids("ids"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, by a model fitted to the documents outside the held-out fourth."""
+    docs = _table(spark, folder, "documents")
+    model = language_id.fit(docs.where(~language_id.held_out("doc_id")))
+    found = language_id.predict_languages(docs, model)
+    return found.select("doc_id", language_id.held_out("doc_id").alias("held_out"), "lang_pred", "score")

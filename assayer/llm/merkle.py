@@ -166,16 +166,14 @@ def _side(sibling: Column, level: Column) -> Column:
 
 
 def _ways(levels: list[DataFrame], roots: DataFrame) -> DataFrame:
-    """The leaves with the siblings on their way up, those of their tree's root (from ``roots``) included."""
+    """The leaves with ``subroot`` and the siblings on their way up, both continued from their tree's row in ``roots``."""
     ways = levels[-1].join(roots, "tree")
     for depth in reversed(range(len(levels) - 1)):
-        up = ways.select("tree", F.col("place").alias("up"), F.col("siblings").alias("above"))
-        own = _subtree_siblings("members.digest", _steps(depth))
-        leaves = _subtrees(levels[depth]).join(up, ["tree", "up"]).select(
-            "tree", "above", F.explode(F.arrays_zip("members", own.alias("own"))).alias("leaf")
-        ).select("tree", "above", "leaf.members.*", "leaf.own")
-        sides = F.transform("own", _side)
-        ways = leaves.withColumn("siblings", F.concat(sides, "above")).drop("above", "own")
+        up = ways.select("tree", F.col("place").alias("up"), "subroot", F.col("siblings").alias("above"))
+        own = F.arrays_zip("members", _subtree_siblings("members.digest", _steps(depth)).alias("own"))
+        leaves = _subtrees(levels[depth]).join(up, ["tree", "up"]).select("tree", "subroot", "above", F.explode(own).alias("leaf"))
+        leaves = leaves.select("tree", "subroot", "above", "leaf.members.*", "leaf.own")
+        ways = leaves.withColumn("siblings", F.concat(F.transform("own", _side), "above")).drop("above", "own")
     return ways
 
 
@@ -184,8 +182,9 @@ def proofs(manifest: Manifest) -> DataFrame:
 
     Columns of the rows that have one of these names are left out.
     """
-    tops = manifest.top[-1].select("tree", F.array().cast(SIBLINGS).alias("siblings"))
-    roots = saved(_ways(manifest.top, tops).select("row.tree", F.col("digest").alias("subroot"), "siblings"))
+    top = manifest.top[-1].select("tree", F.col("digest").alias("subroot"), F.array().cast(SIBLINGS).alias("siblings"))
+    roots = saved(_ways(manifest.top, top).select("row.tree", F.col("digest").alias("subroot"), "siblings"))
     names = [c for c in manifest.levels[0].schema["row"].dataType.names if c not in ("subroot", "root", "siblings")]
-    rows = _ways(manifest.levels, roots.drop("subroot")).join(roots.drop("siblings"), "tree")
-    return rows.select(*[F.col("row")[c].alias(c) for c in names], "subroot", F.lit(manifest.root).alias("root"), "siblings")
+    return _ways(manifest.levels, roots).select(
+        *[F.col("row")[c].alias(c) for c in names], "subroot", F.lit(manifest.root).alias("root"), "siblings"
+    )

@@ -35,9 +35,10 @@ class Deduplicate:
     ``keep``: ``"latest"`` keeps the greatest ``order_by`` value with NULL
     ranking below every value; ``"earliest"`` keeps the smallest with NULL
     ranking before every value; ``"any"`` keeps an arbitrary but repeatable
-    row. All NULL keys form one group. Ties go to the row that comes last
-    (latest) or first (earliest, any) in the input files, so a rerun over the
-    same files picks the same rows.
+    row. All NULL keys form one group. Ties go to the greatest (latest) or
+    smallest (earliest, any) of the rows' other values, so the same rows
+    survive however they are spread over files. Only rows that are equal in
+    every column are told apart by where they are stored.
 
     ``reason`` is the quarantine reason for superseded rows; ``None`` drops
     them without a quarantine row.
@@ -55,21 +56,18 @@ class Deduplicate:
             raise ValueError(f"keep={self.keep!r} needs an order_by column")
 
 
-def _rank(spec: Deduplicate) -> Column:
-    ids = [F.col(c) for c in ROW_ID]
-    if spec.keep == LATEST:
-        # Struct comparison ranks a NULL field lowest, which is the rule for
-        # "latest wins, a missing timestamp loses".
-        return F.max(F.struct(F.col(spec.order_by), *ids))
-    if spec.keep == EARLIEST:
-        # ... and for "earliest wins, a missing timestamp wins".
-        return F.min(F.struct(F.col(spec.order_by), *ids))
-    return F.min(F.struct(*ids))
+def _rank(df: DataFrame, spec: Deduplicate) -> Column:
+    order = [spec.order_by] if spec.order_by else []
+    values = [c for c in df.columns if c not in (spec.key, spec.order_by, *ROW_ID)]
+    # A struct compares field by field and ranks a NULL field lowest: a missing
+    # timestamp loses when the latest wins, and wins when the earliest does.
+    ranked = F.struct(*order, *values, *ROW_ID)
+    return F.max(ranked) if spec.keep == LATEST else F.min(ranked)
 
 
 def winners(df: DataFrame, spec: Deduplicate) -> DataFrame:
     """Row identities of the surviving row of each key, one row per key."""
-    best = df.groupBy(spec.key).agg(_rank(spec).alias("_best"))
+    best = df.groupBy(spec.key).agg(_rank(df, spec).alias("_best"))
     return best.select(*[F.col(f"_best.{c}").alias(c) for c in ROW_ID])
 
 

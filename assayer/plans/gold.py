@@ -20,6 +20,8 @@ without ever gathering a group's orders in one place.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,16 +53,22 @@ def fact_sales(
     products: DataFrame,
     customers: DataFrame,
     regions: DataFrame,
+    product_columns: Sequence[str] = (),
+    region_columns: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per Silver order line reaching its order, product, customer and region."""
+    """One row per Silver order line reaching its order, product, customer and region.
+
+    ``product_columns`` and ``region_columns`` are taken along from the product
+    and region row that a line was joined with.
+    """
     customer_regions = customers.select("CustomerID", "RegionID").join(
-        regions.select("RegionID"), "RegionID", "inner"
+        regions.select("RegionID", *region_columns), "RegionID", "inner"
     )
     enriched_orders = orders.select("OrderID", "CustomerID", "OrderDate", "Status").join(
         customer_regions, "CustomerID", "inner"
     )
     lines = details.select("OrderDetailID", "OrderID", "ProductID", "Quantity", "UnitPrice").join(
-        products.select(F.col("ProductID").alias("_product")),
+        products.select(F.col("ProductID").alias("_product"), *product_columns),
         F.col("ProductID") == F.col("_product"),
         "inner",
     )
@@ -68,6 +76,7 @@ def fact_sales(
         "OrderID", "OrderDetailID", "CustomerID", "ProductID", "RegionID",
         "OrderDate", "Status", "Quantity", "UnitPrice",
         line_amount("Quantity", "UnitPrice").alias("SalesAmount"),
+        *product_columns, *region_columns,
     )
 
 

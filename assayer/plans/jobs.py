@@ -217,6 +217,22 @@ def full_refresh(
     return union_all([ingest.select("Layer", "TableName", "RecordCount"), refined, gold])
 
 
+def csv_extracts_to_gold(
+    spark: SparkSession, extracts: str, root: str, as_of: date | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Refine the five entities from header CSV files in ``extracts``, build Gold and return the daily sales.
+
+    Each entity's folder is named as its raw table, ``<table>.csv``. The files
+    land as text and each value is typed from its own text, whatever other
+    rows hold. Runs resume as in :func:`full_refresh`.
+    """
+    control = ctl.control_table(spark, [
+        (e, "CSV", f"{bronze.RAW_TABLES[e]}.csv", None, f"{BRONZE}/{TABLE_FOLDERS[e]}", "Full", True) for e in ENTITIES
+    ])
+    full_refresh(spark, control, extracts, root, as_of, run_id)
+    return read_table(spark, gold_path(root, SALES_DAILY)).orderBy(F.col("OrderDate").asc_nulls_first())
+
+
 # -------------------------------------------------------- schema evolution
 
 
@@ -355,14 +371,13 @@ def stored_watermark(spark: SparkSession, root: str, table_name: str) -> tuple[d
     return last["Watermark"], int(last["Batch"])
 
 
-def commit_watermark(spark: SparkSession, root: str, table_name: str, watermark: datetime | None, batch: int) -> None:
-    """Append one commit record; earlier records stay as the load history."""
-    wm = F.lit(watermark.isoformat(sep=" ")).cast("timestamp_ntz") if watermark else F.lit(None).cast("timestamp_ntz")
-    spark.range(1).select(
-        F.lit(table_name).alias("TableName"), wm.alias("Watermark"),
-        F.lit(batch).cast("long").alias("Batch"),
-        F.localtimestamp().alias("CommittedAt"),
-    ).write.mode("append").parquet(f"{root.rstrip('/')}/_watermarks")
+def commit_watermarks(spark: SparkSession, root: str, watermarks: dict[str, datetime | None], batch: int) -> None:
+    """Commit one batch of one or more sources together; earlier records stay as the load history."""
+    rows = [(name, batch, None if w is None else w.isoformat(sep=" ")) for name, w in watermarks.items()]
+    # One file, so that a stop can't leave the record of only some sources.
+    spark.createDataFrame(rows, "TableName string, Batch bigint, Watermark string").select(
+        "TableName", F.col("Watermark").cast("timestamp_ntz"), "Batch", F.localtimestamp().alias("CommittedAt")
+    ).coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_watermarks")
 
 
 def incremental_customer_load(
@@ -388,7 +403,7 @@ def incremental_customer_load(
     landed = read_table(spark, target)
     newest = ctl.new_watermark(landed, source.watermark_column, previous)
     upsert_customers(spark, lake, bronze.typed(landed, CUSTOMERS), root, work_root)
-    commit_watermark(spark, root, table_name, newest, batch + 1)
+    commit_watermarks(spark, root, {table_name: newest}, batch + 1)
     return spark.createDataFrame(
         [(table_name, landed_rows, previous, newest)],
         "TableName string, RowsExtracted bigint, PreviousWatermark timestamp_ntz, NewWatermark timestamp_ntz",

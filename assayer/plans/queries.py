@@ -17,7 +17,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assayer.plans import bronze, checks, jobs
+from assayer.plans import bronze, checks, jobs, reports, sales_loads
 from assayer.plans import gold as gold_plans
 from assayer.plans.bronze import CONTROL_TABLE, CUSTOMER_UPDATES_TABLE, CUSTOMERS, ORDER_DETAILS, ORDERS, PRODUCTS, REGIONS
 from assayer.plans.gold import Gold
@@ -26,11 +26,14 @@ from assayer.session import new_work_root
 from assayer.sources import control as ctl
 from assayer.sources import serving
 from assayer.sources.csv import land_csv, read_csv
-from assayer.sources.tables import read_table
+from assayer.sources.tables import read_table, write_overwrite
 
 # Watermark used by the incremental-extract report of raw orders.
 ORDERS_EXTRACT_AFTER = datetime(2025, 6, 30)
 
+# Orders and lines changed later are left to the second of two incremental loads.
+FIRST_LOAD_UPTO = datetime(2025, 6, 30)
+
 
 def _lake(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF) -> Lake:
     return Lake(spark, sf_dir, as_of)
@@ -184,6 +187,37 @@ def fact_join_losses(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_
     return checks.fact_join_losses(_lake(spark, sf_dir, as_of))
 
 
+# ----------------------------------------------------------------- reports
+
+
+def sales_subtotals(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Sales by country, region and category, with subtotals at every level."""
+    return reports.sales_subtotals(_lake(spark, sf_dir, as_of))
+
+
+def customer_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every version of every customer, landed changes included, with the period in which it was valid."""
+    landed = [read_table(spark, bronze.raw_path(sf_dir, t)) for t in (bronze.RAW_TABLES[CUSTOMERS], CUSTOMER_UPDATES_TABLE)]
+    return reports.customer_history(bronze.typed(landed[0].unionByName(landed[1]), CUSTOMERS))
+
+
+def products_bought_together(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Every pair of products bought in the same order, with how much more often than by chance."""
+    path = f"{new_work_root(spark, 'baskets')}/items"
+    write_overwrite(reports.baskets(_gold(spark, sf_dir, as_of).fact_sales()), path)
+    return reports.products_bought_together(read_table(spark, path))
+
+
+def customer_cohort_retention(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Customers won in each month who buy again in later months, with their sales."""
+    return reports.customer_cohort_retention(_gold(spark, sf_dir, as_of).fact_sales())
+
+
+def quarantine_rate_trend(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Quarantined share of the raw rows by entity and month."""
+    return reports.quarantine_rate_trend(_lake(spark, sf_dir, as_of))
+
+
 # ------------------------------------------------------------------ checks
 
 
@@ -308,6 +342,14 @@ def csv_ingest_order_details(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bronze.typed(read_csv(spark, root), ORDER_DETAILS)
 
 
+def csv_extracts_to_gold(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Write the five extracts as header CSV, then build everything up to daily sales from those files alone."""
+    root = new_work_root(spark, "csv-gold")
+    for table in bronze.RAW_TABLES.values():
+        land_csv(read_table(spark, bronze.raw_path(sf_dir, table)), f"{root}/extracts/{table}.csv")
+    return jobs.csv_extracts_to_gold(spark, f"{root}/extracts", root, as_of)
+
+
 # -------------------------------------------------------------- write jobs
 
 
@@ -371,3 +413,12 @@ def incremental_customer_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     lake = _lake(spark, sf_dir)
     jobs.bronze_to_silver(lake, CUSTOMERS, root)
     return jobs.incremental_customer_load(spark, _control(spark, sf_dir), sf_dir, lake, root, f"{root}/_work")
+
+
+def incremental_sales_load(
+    spark: SparkSession, sf_dir: str, cut: datetime = FIRST_LOAD_UPTO, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Load sales up to ``cut``, then only what changed later; the dates that the second load changed."""
+    root = new_work_root(spark, "sales-loads")
+    sales_loads.incremental_sales_load(_lake(spark, sf_dir, as_of), root, cut)
+    return sales_loads.incremental_sales_load(_lake(spark, sf_dir, as_of), root)

@@ -3,9 +3,9 @@
 These are independent, straightforward formulations (one step per rule,
 windows for version ranking, NOT EXISTS for foreign keys) used to test the
 single-pass Spark plans of :mod:`assayer.plans.queries`. They run over views
-named after the raw tables. Where the Spark plans break a version tie by the
-row's position in its file, the SQL does the same with ``row_number() OVER ()``
-over the scan, which follows file order for a single-file table.
+named after the raw tables. Versions of a key that tie on ModifiedDate are
+ranked by their other values; ``_pos`` numbers the rows of the scan, only to
+tell rows apart that are equal in every column.
 
 The run date is 2026-01-01, as in the queries' default.
 """
@@ -78,7 +78,9 @@ silver_regions AS (
 ),
 ranked_customers AS (
     SELECT *, row_number() OVER (
-        PARTITION BY CustomerID ORDER BY ModifiedDate DESC NULLS LAST, _pos DESC) AS _rank
+        PARTITION BY CustomerID ORDER BY ModifiedDate DESC NULLS LAST,
+            FirstName DESC NULLS LAST, LastName DESC NULLS LAST, Email DESC NULLS LAST,
+            RegionID DESC NULLS LAST, SignupDate DESC NULLS LAST, _pos) AS _rank
     FROM std_customers
 ),
 silver_customers AS (
@@ -106,7 +108,10 @@ quarantine_products AS (
     SELECT *, 'Invalid UnitPrice' FROM std_products WHERE UnitPrice <= 0
 ),
 ranked_orders AS (
-    SELECT *, row_number() OVER (PARTITION BY OrderID ORDER BY _pos) AS _rank FROM std_orders
+    SELECT *, row_number() OVER (
+        PARTITION BY OrderID ORDER BY ModifiedDate NULLS FIRST, CustomerID NULLS FIRST,
+            OrderDate NULLS FIRST, Status NULLS FIRST, _pos) AS _rank
+    FROM std_orders
 ),
 judged_orders AS (
     SELECT OrderID, CustomerID, OrderDate, Status, ModifiedDate,
@@ -127,7 +132,8 @@ quarantine_orders AS (
 ),
 ranked_order_details AS (
     SELECT *, row_number() OVER (
-        PARTITION BY OrderDetailID ORDER BY ModifiedDate ASC NULLS FIRST, _pos ASC) AS _rank
+        PARTITION BY OrderDetailID ORDER BY ModifiedDate NULLS FIRST, OrderID NULLS FIRST,
+            ProductID NULLS FIRST, Quantity NULLS FIRST, UnitPrice NULLS FIRST, _pos) AS _rank
     FROM std_order_details
 ),
 first_order_details AS (
@@ -496,3 +502,97 @@ SELECT c.TableName, c.TargetPath, CAST(CASE c.SourceObject
        END AS BIGINT) AS RowsLanded
 FROM ingest_control c WHERE c.IsActive
 """
+
+# The first load has rows without a ModifiedDate and those up to the cut.
+_FIRST_LOAD = BASE
+for _table in ("bronze_orders", "bronze_order_details"):
+    _FIRST_LOAD = _FIRST_LOAD.replace(
+        f"FROM {_table}\n",
+        f"FROM {_table} WHERE ModifiedDate IS NULL OR ModifiedDate <= TIMESTAMP '2025-06-30 00:00:00'\n",
+    )
+
+SALES_LOADED_LATER_SQL = f"""
+SELECT a.OrderDate, CAST(COALESCE(b.TotalSales, 0) AS DECIMAL(31,2)) AS PreviousSales,
+       a.TotalSales, a.TotalOrders, a.TotalQuantity
+FROM ({BASE} SELECT * FROM sales_daily) a
+LEFT JOIN ({_FIRST_LOAD} SELECT * FROM sales_daily) b ON a.OrderDate IS NOT DISTINCT FROM b.OrderDate
+WHERE b.TotalSales IS NULL OR a.TotalSales <> b.TotalSales OR a.TotalOrders <> b.TotalOrders
+   OR a.TotalQuantity <> b.TotalQuantity
+"""
+
+SALES_SUBTOTALS_SQL = BASE + """
+SELECT r.Country, r.RegionName, p.Category,
+       CAST(COALESCE(SUM(CAST(d.Quantity * d.UnitPrice AS DECIMAL(21,2))), 0) AS DECIMAL(31,2)) AS TotalSales,
+       COUNT(DISTINCT o.OrderID) AS TotalOrders, COUNT(DISTINCT o.CustomerID) AS TotalCustomers,
+       CAST(COALESCE(SUM(d.Quantity), 0) AS BIGINT) AS TotalQuantity
+FROM silver_order_details d
+JOIN silver_orders o ON d.OrderID = o.OrderID
+JOIN silver_products p ON d.ProductID = p.ProductID
+JOIN silver_customers c ON o.CustomerID = c.CustomerID
+JOIN silver_regions r ON c.RegionID = r.RegionID
+GROUP BY GROUPING SETS ((r.Country, r.RegionName, p.Category), (r.Country, r.RegionName), (r.Country), ())
+"""
+
+CUSTOMER_HISTORY_SQL = BASE.replace(
+    "FROM bronze_customers\n",
+    "FROM (SELECT * FROM bronze_customers UNION ALL SELECT * FROM bronze_customer_updates)\n",
+) + """,
+versions AS (
+    SELECT DISTINCT CustomerID, FirstName, LastName, Email, RegionID, SignupDate, ModifiedDate AS ValidFrom
+    FROM std_customers WHERE CustomerID IS NOT NULL
+),
+periods AS (
+    SELECT v.*, (SELECT MIN(n.ValidFrom) FROM versions n WHERE n.CustomerID = v.CustomerID
+                 AND (v.ValidFrom IS NULL OR n.ValidFrom > v.ValidFrom)) AS ValidTo
+    FROM versions v
+)
+SELECT *, ValidTo IS NULL AS IsCurrent FROM periods
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = BASE + """,
+items AS (SELECT DISTINCT OrderID, ProductID FROM fact_sales),
+holding AS (SELECT ProductID, COUNT(*) AS n FROM items GROUP BY ProductID),
+pairs AS (
+    SELECT a.ProductID AS ProductA, b.ProductID AS ProductB, COUNT(*) AS OrdersTogether
+    FROM items a JOIN items b ON a.OrderID = b.OrderID AND a.ProductID < b.ProductID
+    GROUP BY ALL
+)
+SELECT p.*, a.n AS OrdersA, b.n AS OrdersB,
+       CAST(OrdersTogether AS DOUBLE) * (SELECT COUNT(DISTINCT OrderID) FROM items)
+         / (CAST(a.n AS DOUBLE) * b.n) AS Lift
+FROM pairs p JOIN holding a ON a.ProductID = ProductA JOIN holding b ON b.ProductID = ProductB
+"""
+
+CUSTOMER_COHORT_RETENTION_SQL = BASE + """,
+dated AS (SELECT * FROM fact_sales WHERE OrderDate IS NOT NULL),
+won AS (SELECT CustomerID, CAST(date_trunc('month', MIN(OrderDate)) AS DATE) AS CohortMonth FROM dated GROUP BY CustomerID)
+SELECT w.CohortMonth, CAST(datediff('month', w.CohortMonth, d.OrderDate) AS INTEGER) AS MonthsSince,
+       (SELECT COUNT(*) FROM won s WHERE s.CohortMonth = w.CohortMonth) AS CohortSize,
+       COUNT(DISTINCT d.CustomerID) AS ActiveCustomers,
+       COUNT(DISTINCT d.CustomerID) / CAST((SELECT COUNT(*) FROM won s WHERE s.CohortMonth = w.CohortMonth) AS DOUBLE)
+         AS RetentionRate,
+       CAST(SUM(d.SalesAmount) AS DECIMAL(31,2)) AS TotalSales
+FROM dated d JOIN won w ON d.CustomerID = w.CustomerID
+GROUP BY w.CohortMonth, MonthsSince
+"""
+
+
+def _trend_sql(entity: str, table: str, quarantined: str) -> str:
+    return f"""
+SELECT '{entity}' AS TableName, CAST(date_trunc('month', ModifiedDate) AS DATE) AS Month, COUNT(*) AS RawRows,
+       COUNT(*) FILTER (WHERE {quarantined}) AS QuarantinedRows,
+       COUNT(*) FILTER (WHERE {quarantined}) / CAST(COUNT(*) AS DOUBLE) AS QuarantineRate
+FROM {table} t GROUP BY Month"""
+
+
+QUARANTINE_RATE_TREND_SQL = BASE + " UNION ALL ".join([
+    _trend_sql("Customers", "ranked_customers",
+               "_rank > 1 OR NOT EXISTS (SELECT 1 FROM std_regions r WHERE r.RegionID = t.RegionID)"),
+    _trend_sql("Products", "std_products", "Category IS NULL OR UnitPrice <= 0"),
+    _trend_sql("Orders", "ranked_orders",
+               f"_rank = 1 AND (COALESCE(OrderDate > {AS_OF}, false) OR "
+               "NOT EXISTS (SELECT 1 FROM silver_customers c WHERE c.CustomerID = t.CustomerID))"),
+    _trend_sql("OrderDetails", "ranked_order_details",
+               "_rank > 1 OR Quantity <= 0 OR UnitPrice <= 0 OR "
+               "NOT EXISTS (SELECT 1 FROM std_products p WHERE p.ProductID = t.ProductID)"),
+])

@@ -9,7 +9,8 @@ Per-entity semantics (each differs on purpose and must not be unified):
   RegionID is not among the *raw* region keys is quarantined.
 * Products: no deduplication; a missing category and a non-positive price
   each give a quarantine row; a NULL price is dropped silently.
-* Orders: one arbitrary row per OrderID survives, the rest vanish. A survivor
+* Orders: one row per OrderID survives, the first by ModifiedDate (a NULL
+  timestamp wins), so later loads don't change it; the rest vanish. A survivor
   fails with an unknown customer (checked against *Silver* customers) or an
   order date after the run date; a failing order gets one reason.
 * OrderDetails: the earliest version of each line survives (a NULL timestamp
@@ -98,7 +99,7 @@ def orders_spec(silver_customers: DataFrame, as_of: date) -> EntitySpec:
         name=ORDERS,
         key=KEYS[ORDERS],
         columns=COLUMNS[ORDERS],
-        dedup=Deduplicate("OrderID"),
+        dedup=Deduplicate("OrderID", "ModifiedDate", EARLIEST),
         rules=(
             ForeignKey(INVALID_CUSTOMER, "CustomerID", silver_customers, "CustomerID"),
             Check(FUTURE_ORDER_DATE, lambda: F.col("OrderDate") > F.lit(as_of)),

@@ -4,26 +4,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Timestamps are written with all six fractional digits, so a round trip keeps
-# microseconds.
+# Quotes inside a value are doubled, so backslashes are plain text, and white
+# space around a value belongs to it.
+FORMAT = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+# All six fractional digits, so a round trip keeps microseconds.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# A value may hold line breaks, so a file can't be split between readers; files are kept small instead.
+ROWS_PER_FILE = 1_000_000
+
 
 def land_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as header CSV files, replacing earlier contents."""
-    (
-        df.write.mode("overwrite")
-        .option("header", "true")
-        .option("timestampNTZFormat", TIMESTAMP_FORMAT)
-        .option("timestampFormat", TIMESTAMP_FORMAT)
-        .csv(path)
-    )
+    """Write ``df`` as header CSV files, replacing earlier contents.
+
+    :func:`read_csv` gives every value back unchanged, but for empty text,
+    which comes back as NULL.
+    """
+    times = {"timestampNTZFormat": TIMESTAMP_FORMAT, "timestampFormat": TIMESTAMP_FORMAT}
+    df.write.mode("overwrite").options(**FORMAT, **times, quoteAll="true", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read header CSV with every column as text, in one pass.
+    """Read header CSV with every column as text.
 
-    Types are left to the entity's column cleaners. Inferred types would
-    depend on the data, and Spark's own CSV parser reads ``12,50`` as 1250.
+    Quoted values may hold commas, doubled quotes and line breaks. Types are
+    left to the entity's column cleaners: inferred ones would depend on the
+    data, and Spark's own CSV parser reads ``12,50`` as 1250.
     """
-    return spark.read.option("header", "true").csv(path)
+    return spark.read.options(**FORMAT, multiLine="true").csv(path)

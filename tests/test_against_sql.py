@@ -58,6 +58,12 @@ CASES = {
     "upsert_customers": sql.UPSERT_CUSTOMERS_SQL,
     "incremental_customer_load": sql.INCREMENTAL_CUSTOMER_LOAD_SQL,
     "metadata_ingest": sql.METADATA_INGEST_SQL,
+    "sales_subtotals": sql.SALES_SUBTOTALS_SQL,
+    "customer_history": sql.CUSTOMER_HISTORY_SQL,
+    "products_bought_together": sql.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "customer_cohort_retention": sql.CUSTOMER_COHORT_RETENTION_SQL,
+    "quarantine_rate_trend": sql.QUARANTINE_RATE_TREND_SQL,
+    "csv_extracts_to_gold": sql.SALES_DAILY_SQL,
 }
 
 

@@ -17,12 +17,11 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.operators.dedup import SURVIVOR, Deduplicate, mark_survivors
-from assayer.sources.tables import ROW_ID, ensure_row_id
+from assayer.sources.tables import ROW_ID, ensure_row_id, read_table, write_overwrite
 
 QUARANTINE = "quarantine"
 DROP = "drop"
@@ -139,15 +138,10 @@ class Refined:
             F.count_if(F.col(TO_SILVER)).alias("SilverRows"),
         ).select(F.lit(self.spec.name).alias("TableName"), "*")
 
-    def persist(self) -> "Refined":
-        """Keep the tagged frame for several outputs (Silver, quarantine, ledger).
-
-        Lost blocks are recomputed from lineage, which is deterministic here.
-        """
-        return Refined(self.spec, self.tagged.persist(StorageLevel.MEMORY_AND_DISK))
-
-    def unpersist(self) -> None:
-        self.tagged.unpersist()
+    def stored(self, path: str) -> Refined:
+        """The same outcomes read from ``path``, where they are written first, for taking several tables from them."""
+        write_overwrite(self.tagged, path)
+        return Refined(self.spec, read_table(self.tagged.sparkSession, path))
 
 
 def mark_existing(

@@ -80,18 +80,15 @@ class RefineResult:
 def bronze_to_silver(lake: Lake, entity: str, root: str) -> RefineResult:
     """Refine one entity: write Silver and quarantine, then re-read and validate.
 
-    The tagged frame is kept in memory (spilling to disk) while its three
-    outputs are taken from it; the ledger comes back as one small row.
+    The outcomes are written to the shared work folder once, and the three
+    outputs are taken from there; the ledger comes back as one small row.
     """
     spark = lake.spark
-    refined = lake.refined(entity).persist()
-    try:
-        write_overwrite(refined.silver, silver_path(root, entity))
-        if entity != REGIONS:
-            write_overwrite(refined.quarantine, quarantine_path(root, entity))
-        row = refined.ledger().select("TableName", "BronzeRows", "QuarantinedRows", "ValidRows", "DroppedRows").first()
-    finally:
-        refined.unpersist()
+    refined = lake.refined(entity).stored(new_work_root(spark, "outcomes"))
+    write_overwrite(refined.silver, silver_path(root, entity))
+    if entity != REGIONS:
+        write_overwrite(refined.quarantine, quarantine_path(root, entity))
+    row = refined.ledger().select("TableName", "BronzeRows", "QuarantinedRows", "ValidRows", "DroppedRows").first()
     ledger = spark.createDataFrame([tuple(row)], LEDGER_SCHEMA)
     stored = read_silver(spark, root, entity)
     validation = checks.validate(lake, entity, stored)
@@ -264,13 +261,22 @@ def replace_tables(spark: SparkSession, tables: dict[str, DataFrame], work_root:
     nothing. After it, :func:`finish_pending` completes all copies, so no run
     ever starts from half of a replacement.
     """
-    staged = []
-    for path, df in tables.items():
-        staged.append((f"{work_root.rstrip('/')}/_staging/{uuid.uuid4().hex}", path))
-        write_overwrite(df, staged[-1][0])
-    pending = _pending_path(work_root, list(tables))
-    spark.createDataFrame(staged, "staging string, target string").write.mode("overwrite").json(pending)
-    finish_pending(spark, work_root, list(tables))
+    replace_with_staged(spark, {path: stage(df, work_root) for path, df in tables.items()}, work_root)
+
+
+def stage(df: DataFrame, work_root: str) -> str:
+    """Write the new rows of a table to a staging folder of their own; returns the folder."""
+    path = f"{work_root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+    write_overwrite(df, path)
+    return path
+
+
+def replace_with_staged(spark: SparkSession, staged: dict[str, str], work_root: str) -> None:
+    """Replace the tables (by path) with what :func:`stage` wrote for each, as in :func:`replace_tables`."""
+    pending = _pending_path(work_root, list(staged))
+    rows = [(staging, target) for target, staging in staged.items()]
+    spark.createDataFrame(rows, "staging string, target string").write.mode("overwrite").json(pending)
+    finish_pending(spark, work_root, list(staged))
 
 
 def finish_pending(spark: SparkSession, work_root: str, paths: list[str]) -> None:
@@ -306,44 +312,49 @@ def merge_customers(
 
     ``survivors`` holds the newest version of every known customer, valid or
     not. Per CustomerID the latest ModifiedDate wins (NULL lowest), so a late
-    change older than the stored version changes nothing and new customers
-    are inserted; the region rule then judges the winner.
+    change older than the stored version, or as old, changes nothing, and new
+    customers are inserted; the region rule then judges the winner.
     """
     cols = list(COLUMNS[CUSTOMERS])
-    union = survivors.select(*cols).unionByName(changes.select(*cols))
-    spec = sv.customers_spec(raw_regions)
-    return refine(union, spec)
+    union = survivors.select(F.lit(True).alias("_stored"), *cols).unionByName(
+        changes.select(F.lit(False).alias("_stored"), *cols)
+    )
+    return refine(union, sv.customers_spec(raw_regions))
 
 
-def upsert_customers(
-    spark: SparkSession, lake: Lake, updates: DataFrame, root: str, work_root: str
-) -> DataFrame:
-    """Merge customer changes into the stored Silver customers and quarantine.
+def merged_customers(lake: Lake, updates: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """The stored Silver and quarantined customers under ``root`` as they are after the given changes.
 
     The stored survivors are the Silver rows plus the quarantined
     'Invalid RegionID' rows (newest versions whose region is unknown). Change
     rows identical to a version already stored are skipped, so applying the
-    same changes again leaves both tables unchanged. Returns the new Silver
-    customers, read back.
+    same changes again leaves both tables unchanged.
     """
-    s_path, q_path = silver_path(root, CUSTOMERS), quarantine_path(root, CUSTOMERS)
-    finish_pending(spark, work_root, [s_path, q_path])
-    cols = list(COLUMNS[CUSTOMERS])
-    stored_silver = read_table(spark, s_path).select(*cols)
-    stored_q = read_table(spark, q_path)
+    spark, cols = lake.spark, list(COLUMNS[CUSTOMERS])
+    stored_silver = read_table(spark, silver_path(root, CUSTOMERS)).select(*cols)
+    stored_q = read_table(spark, quarantine_path(root, CUSTOMERS))
     survivors = stored_silver.unionByName(
         stored_q.where(F.col(REJECTION_REASON) == sv.INVALID_REGION).select(*cols)
     )
     known = stored_silver.unionByName(stored_q.select(*cols))
     fresh = _new_versions(updates.select(*cols), known, cols)
-    merged = merge_customers(survivors, fresh, lake.standardized(REGIONS)).persist()
-    try:
-        new_q = stored_q.where(F.col(REJECTION_REASON) != sv.INVALID_REGION).select(*cols, REJECTION_REASON)
-        new_q = new_q.unionByName(merged.quarantine)
-        replace_tables(spark, {s_path: merged.silver, q_path: new_q}, work_root)
-    finally:
-        merged.unpersist()
-    return read_table(spark, s_path).select(*cols)
+    merged = merge_customers(survivors, fresh, lake.standardized(REGIONS)).stored(new_work_root(spark, "outcomes"))
+    superseded = stored_q.where(F.col(REJECTION_REASON) != sv.INVALID_REGION).select(*cols, REJECTION_REASON)
+    return merged.silver, superseded.unionByName(merged.quarantine)
+
+
+def upsert_customers(
+    spark: SparkSession, lake: Lake, updates: DataFrame, root: str, work_root: str
+) -> DataFrame:
+    """Merge customer changes into the stored Silver customers and quarantine.
+
+    Returns the new Silver customers, read back.
+    """
+    s_path, q_path = silver_path(root, CUSTOMERS), quarantine_path(root, CUSTOMERS)
+    finish_pending(spark, work_root, [s_path, q_path])
+    silver, quarantine = merged_customers(lake, updates, root)
+    replace_tables(spark, {s_path: silver, q_path: quarantine}, work_root)
+    return read_table(spark, s_path).select(*COLUMNS[CUSTOMERS])
 
 
 def _new_versions(changes: DataFrame, known: DataFrame, cols: list[str]) -> DataFrame:

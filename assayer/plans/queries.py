@@ -17,7 +17,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assayer.plans import bronze, checks, jobs, reports, sales_loads
+from assayer.plans import bronze, checks, customer_changes, jobs, reports, sales_loads
 from assayer.plans import gold as gold_plans
 from assayer.plans.bronze import CONTROL_TABLE, CUSTOMER_UPDATES_TABLE, CUSTOMERS, ORDER_DETAILS, ORDERS, PRODUCTS, REGIONS
 from assayer.plans.gold import Gold
@@ -396,15 +396,25 @@ def evolve_customer_360_schema(spark: SparkSession, sf_dir: str, as_of: date = D
     return jobs.evolve_customer_360_schema(spark, _lake(spark, sf_dir, as_of), f"{root}/gold/customer_360")
 
 
+def _customer_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return bronze.typed(read_table(spark, bronze.raw_path(sf_dir, CUSTOMER_UPDATES_TABLE)), CUSTOMERS)
+
+
 def upsert_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refine customers, then merge the landed customer changes into Silver."""
     root = new_work_root(spark, "upsert")
     lake = _lake(spark, sf_dir)
     jobs.bronze_to_silver(lake, CUSTOMERS, root)
-    updates = bronze.typed(
-        read_table(spark, bronze.raw_path(sf_dir, CUSTOMER_UPDATES_TABLE)), CUSTOMERS
-    )
-    return jobs.upsert_customers(spark, lake, updates, root, f"{root}/_work")
+    return jobs.upsert_customers(spark, lake, _customer_updates(spark, sf_dir), root, f"{root}/_work")
+
+
+def customer_changes_to_gold(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Build all tables, then carry the landed customer changes through them; rows changed per table."""
+    root = new_work_root(spark, "customer-changes")
+    lake = _lake(spark, sf_dir, as_of)
+    jobs.refine_all(lake, root)
+    jobs.gold_layer_build(spark, root)
+    return customer_changes.customer_changes_to_gold(lake, _customer_updates(spark, sf_dir), root)
 
 
 def incremental_customer_load(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -596,3 +596,24 @@ QUARANTINE_RATE_TREND_SQL = BASE + " UNION ALL ".join([
                "_rank > 1 OR Quantity <= 0 OR UnitPrice <= 0 OR "
                "NOT EXISTS (SELECT 1 FROM std_products p WHERE p.ProductID = t.ProductID)"),
 ])
+
+_WITH_UPDATES = BASE.replace(
+    "FROM bronze_customers\n",
+    "FROM (SELECT * FROM bronze_customers UNION ALL SELECT * FROM bronze_customer_updates)\n",
+)
+# Tables that customer changes can reach; dim_product and dim_region are among them but never change.
+_CHANGED_TABLES = (
+    "silver_customers", "silver_orders", "fact_sales", "dim_customer", "silver_products", "silver_regions",
+    "sales_daily", "customer_360",
+)
+CUSTOMER_CHANGES_SQL = (
+    "WITH " + ",\n".join(
+        f"before_{t} AS MATERIALIZED ({BASE} SELECT * FROM {t}),\nafter_{t} AS MATERIALIZED ({_WITH_UPDATES} SELECT * FROM {t})"
+        for t in _CHANGED_TABLES
+    ) + " UNION ALL ".join(f"""
+SELECT '{ {"silver_products": "dim_product", "silver_regions": "dim_region"}.get(t, t) }' AS TableName,
+       (SELECT COUNT(*) FROM before_{t}) AS RowsBefore,
+       (SELECT COUNT(*) FROM (SELECT * FROM before_{t} EXCEPT ALL SELECT * FROM after_{t})) AS RowsRemoved,
+       (SELECT COUNT(*) FROM (SELECT * FROM after_{t} EXCEPT ALL SELECT * FROM before_{t})) AS RowsAdded,
+       (SELECT COUNT(*) FROM after_{t}) AS RowsAfter""" for t in _CHANGED_TABLES)
+)

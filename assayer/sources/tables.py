@@ -115,6 +115,12 @@ def _schema_record(path: str) -> str:
     return f"{parent}/_schemas/{name}"
 
 
+def with_stored_columns(spark: SparkSession, df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+    """``df`` with the stored table's columns first, NULL where it lacks them, and its own new ones after."""
+    old = stored_schema(spark, path, fmt)
+    return df if old is None else spark.createDataFrame([], old).unionByName(df, allowMissingColumns=True)
+
+
 def write_merge_schema(
     spark: SparkSession, df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT
 ) -> None:
@@ -130,10 +136,7 @@ def write_merge_schema(
     if fmt == "delta":
         df.write.format(fmt).mode("overwrite").option("mergeSchema", "true").save(path)
         return
-    old = stored_schema(spark, path, fmt)
-    if old is not None:
-        empty_old = spark.createDataFrame([], old)
-        df = empty_old.unionByName(df, allowMissingColumns=True)
+    df = with_stored_columns(spark, df, path, fmt)
     # A new record is added before the data is replaced; the latest one counts.
     record = spark.createDataFrame([(time.time_ns(), df.schema.json())], "version long, schema string")
     record.coalesce(1).write.mode("append").json(_schema_record(path))

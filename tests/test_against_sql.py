@@ -63,6 +63,7 @@ CASES = {
     "products_bought_together": sql.PRODUCTS_BOUGHT_TOGETHER_SQL,
     "customer_cohort_retention": sql.CUSTOMER_COHORT_RETENTION_SQL,
     "quarantine_rate_trend": sql.QUARANTINE_RATE_TREND_SQL,
+    "customer_changes_to_gold": sql.CUSTOMER_CHANGES_SQL,
     "csv_extracts_to_gold": sql.SALES_DAILY_SQL,
 }
 

@@ -59,6 +59,17 @@ COLUMNS = {
     ORDER_DETAILS: ("OrderDetailID", "OrderID", "ProductID", "Quantity", "UnitPrice", "ModifiedDate"),
 }
 
+# Types of the standardized columns, for reading stored rows that may be none yet.
+SCHEMAS = {
+    REGIONS: "RegionID int, RegionName string, Country string",
+    CUSTOMERS: "CustomerID int, FirstName string, LastName string, Email string, RegionID int, SignupDate date, "
+               "ModifiedDate timestamp_ntz",
+    PRODUCTS: "ProductID int, ProductName string, Category string, UnitPrice decimal(10,2), ModifiedDate timestamp_ntz",
+    ORDERS: "OrderID bigint, CustomerID int, OrderDate date, Status string, ModifiedDate timestamp_ntz",
+    ORDER_DETAILS: "OrderDetailID bigint, OrderID bigint, ProductID bigint, Quantity int, UnitPrice decimal(10,2), "
+                   "ModifiedDate timestamp_ntz",
+}
+
 # Column cleaners per entity; columns not named are text and pass through
 # unchanged. Every other type is declared here, so a source may deliver all of
 # its columns as text.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.operators.profile import union_all
@@ -36,12 +36,11 @@ def serving_load(spark: SparkSession, gold: dict[str, DataFrame], write: Writer)
     loaded: dict[str, int] = {}
     if clean:
         for name in GOLD_TABLES:
-            conformed = serving.conform(gold[name], serving.CONTRACTS[name]).persist()
-            try:
-                loaded[name] = conformed.count()
-                write(conformed, name)
-            finally:
-                conformed.unpersist()
+            # Rows are counted as they are written.
+            seen = Observation()
+            conformed = serving.conform(gold[name], serving.CONTRACTS[name])
+            write(conformed.observe(seen, F.count(F.lit(1)).alias("rows")), name)
+            loaded[name] = int(seen.get["rows"])
     rows = [(name, per_table.get(name, 0), clean, loaded.get(name, 0)) for name in GOLD_TABLES]
     return spark.createDataFrame(rows, "TableName string, Violations bigint, Loaded boolean, RowsLoaded bigint")
 

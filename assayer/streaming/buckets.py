@@ -12,7 +12,7 @@ proportional to the touched buckets, not to the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
@@ -41,6 +41,6 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> Non
     )
 
 
-def read_buckets(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame:
+def in_buckets(df: DataFrame, buckets: list[int]) -> DataFrame:
     """Rows of the given buckets; the filter prunes whole partitions."""
-    return spark.read.parquet(path).where(F.col(BUCKET).isin(buckets))
+    return df.where(F.col(BUCKET).isin(buckets))

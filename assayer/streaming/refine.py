@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from assayer.operators.rules import REASONS, REJECTION_REASON, TO_SILVER, EntitySpec, refine
 from assayer.plans import bronze
 from assayer.sources.tables import ROW_ID, is_directory, path_exists
-from assayer.streaming.buckets import BATCH, BUCKET, DEFAULT_WIDTH, bucket_of, read_buckets, touched_buckets, write_partitions
+from assayer.streaming.buckets import BATCH, BUCKET, DEFAULT_WIDTH, bucket_of, in_buckets, touched_buckets, write_partitions
 
 
 @dataclass
@@ -51,6 +51,18 @@ class StreamTables:
         return f"{self.root}/_checkpoint"
 
 
+def read_landed(spark: SparkSession, tables: StreamTables, entity: str) -> DataFrame:
+    """All landed rows; none if nothing but empty batches came."""
+    schema = f"{bronze.SCHEMAS[entity]}, {ROW_ID[0]} bigint, {ROW_ID[1]} bigint, {BUCKET} bigint, {BATCH} bigint"
+    return spark.read.schema(schema).parquet(tables.landing)
+
+
+def read_outcomes(spark: SparkSession, tables: StreamTables, entity: str) -> DataFrame:
+    """The outcome of every landed row."""
+    schema = f"{bronze.SCHEMAS[entity]}, {REASONS} array<string>, {TO_SILVER} boolean, {BUCKET} bigint, {BATCH} bigint"
+    return spark.read.schema(schema).parquet(tables.outcomes)
+
+
 def raw_stream(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
     """A raw Parquet table of ``source_dir`` read as a stream, with row identity.
 
@@ -90,24 +102,22 @@ def land(rows: DataFrame, tables: StreamTables, entity: str, batch_id: int, widt
 
 
 def recompute(
-    spark: SparkSession, tables: StreamTables, buckets: list[int] | None, spec: EntitySpec, width: int
+    spark: SparkSession, tables: StreamTables, buckets: list[int] | None, entity: str, spec: EntitySpec, width: int
 ) -> None:
     """Refine every landed row of ``buckets`` (all when None) and replace those buckets' outcomes."""
-    if buckets is not None and not buckets:
-        return
-    rows = spark.read.parquet(tables.landing) if buckets is None else read_buckets(spark, tables.landing, buckets)
-    tagged = refine(rows, spec).tagged
+    rows = read_landed(spark, tables, entity)
+    tagged = refine(rows if buckets is None else in_buckets(rows, buckets), spec).tagged
     write_partitions(tagged.withColumn(BUCKET, bucket_of(spec.key, width)), tables.outcomes, [BUCKET])
 
 
 def silver_of(spark: SparkSession, tables: StreamTables, entity: str) -> DataFrame:
     """The maintained Silver rows."""
-    return spark.read.parquet(tables.outcomes).where(F.col(TO_SILVER)).select(*bronze.COLUMNS[entity])
+    return read_outcomes(spark, tables, entity).where(F.col(TO_SILVER)).select(*bronze.COLUMNS[entity])
 
 
 def quarantine_of(spark: SparkSession, tables: StreamTables, entity: str) -> DataFrame:
     """The maintained quarantine rows with their reasons."""
-    return spark.read.parquet(tables.outcomes).where(F.size(REASONS) > 0).select(
+    return read_outcomes(spark, tables, entity).where(F.size(REASONS) > 0).select(
         *bronze.COLUMNS[entity], F.explode(REASONS).alias(REJECTION_REASON)
     )
 
@@ -129,8 +139,8 @@ def run_refinement_stream(
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         land(batch, tables, entity, batch_id, width)
-        buckets = touched_buckets(spark.read.parquet(tables.landing).where(F.col(BATCH) == batch_id))
-        recompute(spark, tables, buckets, spec(), width)
+        buckets = touched_buckets(read_landed(spark, tables, entity).where(F.col(BATCH) == batch_id))
+        recompute(spark, tables, buckets, entity, spec(), width)
         if after_batch is not None:
             after_batch(buckets, batch_id)
 
@@ -153,5 +163,5 @@ def seed(spark: SparkSession, tables: StreamTables, rows: DataFrame, entity: str
     if path_exists(spark, f"{record}/_SUCCESS"):
         return
     land(rows, tables, entity, -1, width)
-    recompute(spark, tables, None, spec, width)
+    recompute(spark, tables, None, entity, spec, width)
     spark.range(1).write.mode("overwrite").parquet(record)

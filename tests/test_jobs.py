@@ -207,3 +207,13 @@ def test_incremental_load_silver_equals_refinement_over_both_tables(spark, sf001
     jobs.incremental_customer_load(spark, control, sf001, lake, root, f"{root}/_work")
     got = bag(jobs.read_silver(spark, root, CUSTOMERS))
     assert got == Counter(sql_rows(duck(sf001), sql.INCREMENTAL_CUSTOMER_SILVER_SQL))
+
+
+def test_silver_does_not_depend_on_the_files_that_rows_land_in(spark, tiny, tmp_path):
+    for i in range(2):
+        for table in ("bronze_orders", "bronze_order_details", "bronze_customers", "bronze_regions", "bronze_products"):
+            rows = spark.read.parquet(os.path.join(tiny, f"{table}.parquet"))
+            rows.repartition(4 + i, F.rand(i)).write.parquet(str(tmp_path / str(i) / f"{table}.parquet"))
+    for query in (q.silver_orders, q.silver_order_details, q.silver_customers, q.quarantine_orders):
+        landings = [bag(query(spark, str(tmp_path / str(i)))) for i in range(2)]
+        assert landings[0] == landings[1] == bag(query(spark, tiny))

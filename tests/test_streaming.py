@@ -6,6 +6,7 @@ import os
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from assayer.plans.silver import DEFAULT_AS_OF
@@ -75,12 +76,30 @@ def test_orders_stream_judges_each_id_once(spark, tiny):
     src = split_source(spark, tiny, "bronze_orders", 3)
     tables = sj.judge_orders_stream(spark, src, DEFAULT_AS_OF, width=500)
     silver = sj.silver_of(spark, tables, "Orders")
-    batch = q.silver_orders(spark, tiny)
+    raw = q.standardize_orders(spark, tiny)
     assert silver.select("OrderID").distinct().count() == silver.count()
-    assert bag(silver.select("OrderID")) == bag(batch.select("OrderID"))
+    assert silver.exceptAll(raw).isEmpty()  # each stored row is one of the raw rows as it is
+    # Which row of a repeated OrderID comes first depends on the arrival.
+    once = {r.OrderID for r in raw.groupBy("OrderID").count().where("count = 1").collect()}
+    assert {r for r in bag(silver) if r[0] in once} == {r for r in bag(q.silver_orders(spark, tiny)) if r[0] in once}
 
 
 def test_customer_changes_stream_matches_upsert(spark, tiny):
     src = split_source(spark, tiny, "bronze_customer_updates", 3)
     tables = sj.upsert_customers_stream(spark, src, width=500)
     assert bag(sj.silver_of(spark, tables, "Customers")) == bag(q.upsert_customers(spark, tiny))
+
+
+@pytest.mark.parametrize("name", [
+    "stream_orders_silver", "stream_orders_quarantine", "stream_order_details_silver",
+    "stream_order_details_quarantine", "stream_sales_daily", "stream_customer_upserts",
+])
+def test_empty_tables_stream_to_empty_results(spark, tiny, tmp_path, name):
+    for table in os.listdir(tiny):
+        if table.startswith("bronze_"):
+            rows = spark.read.parquet(os.path.join(tiny, table))
+            streamed = table in ("bronze_orders.parquet", "bronze_order_details.parquet", "bronze_customer_updates.parquet")
+            (rows.limit(0) if streamed else rows).write.parquet(str(tmp_path / table))
+    got = getattr(sj, name)(spark, str(tmp_path))
+    want = q.silver_customers(spark, tiny) if name == "stream_customer_upserts" else got.limit(0)
+    assert bag(got) == bag(want)

@@ -1,11 +1,14 @@
 """Toxic documents and the sentences that make them so.
 
 Only whole documents are labelled, though a few sentences decide. Each
-sentence gets a probability from its words, and a document is as toxic as its
-worst sentence. Fitting that to the documents' labels teaches the model which
-sentences offend. Labels that no sentence explains go into a base rate that
-counts once for a document. So nothing adds up over the harmless sentences of
-a long text.
+sentence offends with a probability that its words give, and a document is
+toxic if any of its sentences offends (noisy-or). Fitting that to the
+documents' labels teaches the model which words offend. All other words weigh
+nothing, so harmless sentences add nothing however many there are. Labels that
+no sentence explains go into a base rate that counts once for a document.
+
+Words also count by their first letters, so the forms of a word that many
+endings can follow are learned together.
 """
 
 from __future__ import annotations
@@ -20,10 +23,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Labelled documents that the model is fitted on, and words that it may use.
+# Labelled documents that the model is fitted on, and words or beginnings that it may use.
 TRAINING_DOCS = 20_000
 VOCABULARY = 1000
-LEAST_DOCS = 3
+
+# Letters of a word's beginnings.
+BEGINNINGS = (5, 7)
+
+# How far toxic documents must exceed the expected number that have a word (as a deviance), so that few words pass by chance.
+LEAST_SURPRISE = 18.0
 
 _WORD = re.compile(r"\w+")
 _SENTENCE = re.compile(r"[^.!?\n]+[.!?]*")
@@ -31,32 +39,37 @@ _SENTENCE = re.compile(r"[^.!?\n]+[.!?]*")
 SCORED = "key long, score double, sentences array<struct<start: int, end: int, score: double>>"
 
 
+def _features(words: Iterable[str]) -> set[str]:
+    """The words and their beginnings."""
+    found = set(words)
+    return found.union(*[{w[:n] for w in found} for n in BEGINNINGS])
+
+
 @dataclass
 class Model:
-    """Weights of words in a sentence, the weight that each sentence with such words has, and that of a document."""
+    """Weights of offending words and beginnings, and the share of documents that are toxic without any."""
 
     words: dict[str, float]
-    bias: float
     base: float
 
+    def __post_init__(self) -> None:
+        self.heads = {w[: BEGINNINGS[0]] for w in self.words}
+
     def sentences(self, text: str) -> Iterator[tuple[int, int, float]]:
-        """Start, end and score of each sentence that holds a known word."""
-        weight = self.words
+        """Start, end and weight of each sentence that holds an offending word."""
         for m in _SENTENCE.finditer(text.lower() if len(text.lower()) == len(text) else text):
-            known = weight.keys() & _WORD.findall(m[0])
+            near = [w for w in _WORD.findall(m[0]) if w[: BEGINNINGS[0]] in self.heads]
+            known = self.words.keys() & _features(near) if near else None
             if known:
-                yield m.start(), m.end(), _sigmoid(self.bias + sum(sorted(weight[w] for w in known)))
+                yield m.start(), m.end(), sum(sorted(self.words[w] for w in known))
 
     def score(self, text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
-        """Probability that the text is toxic, and its offending sentences, worst first."""
-        scored = list(self.sentences(text or ""))
-        worst = max((p for _, _, p in scored), default=0.0)
-        score = 1 - (1 - _sigmoid(self.base)) * (1 - worst) if text else 0.0
-        return float(score), sorted((s for s in scored if s[2] >= 0.5), key=lambda s: (-s[2], s[0]))
-
-
-def _sigmoid(x):
-    return 1 / (1 + np.exp(-x))
+        """Probability that the text is toxic, and its offending sentences with theirs, worst first."""
+        if not text:
+            return 0.0, []
+        found = list(self.sentences(text))
+        score = 1 - (1 - self.base) * np.exp(-sum(w for _, _, w in found))
+        return float(score), sorted(((a, b, float(1 - np.exp(-w))) for a, b, w in found), key=lambda s: (-s[2], s[0]))
 
 
 def fit(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> Model:
@@ -80,29 +93,29 @@ def fit(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> Model:
         counts: tuple[Counter, Counter] = (Counter(), Counter())
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
-                counts[toxic == 1].update({""} | set(_WORD.findall(text.lower())))
+                counts[toxic == 1].update({""} | _features(_WORD.findall(text.lower())))
         words = counts[0].keys() | counts[1].keys()
         yield pd.DataFrame([(w, counts[0][w], counts[1][w]) for w in words], columns=["word", "clean", "toxic"])
 
     counts = sample.mapInPandas(count, "word string, clean long, toxic long").groupBy("word").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")
     )
-    # The empty word counts the documents. The words kept are those whose share differs most between the labels.
+    # The empty word counts the documents. The words kept are those that toxic documents have most beyond expectation.
     totals = counts.where("word = ''").first()
     if not totals or not totals.clean or not totals.toxic:
-        return Model({}, -30.0, -30.0)
-    clean, toxic = F.col("clean") / totals.clean, F.col("toxic") / totals.toxic
-    share = (F.col("clean") + F.col("toxic")) / (totals.clean + totals.toxic)
-    contrast = F.abs(toxic - clean) / F.sqrt(share * (1.0001 - share))
-    chosen = counts.where((F.col("word") != "") & (F.col("clean") + F.col("toxic") >= LEAST_DOCS))
-    words = [r.word for r in chosen.orderBy(contrast.desc(), "word").limit(VOCABULARY).collect()]
+        return Model({}, 0.0)
+    toxic = F.col("toxic")
+    expected = (F.col("clean") + toxic) * totals.toxic / (totals.clean + totals.toxic)
+    surprise = F.when(toxic > expected, 2 * (toxic * F.log(toxic / expected) - toxic + expected))
+    chosen = counts.where(F.col("word") != "").withColumn("surprise", surprise).where(F.col("surprise") > LEAST_SURPRISE)
+    words = [r.word for r in chosen.orderBy(F.desc("surprise"), "word").limit(VOCABULARY).collect()]
     place = {w: i for i, w in enumerate(words)}
 
     def features(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
-                found = [[place[w] for w in place.keys() & _WORD.findall(s)] for s in _SENTENCE.findall(text.lower())]
+                found = [[place[w] for w in place.keys() & _features(_WORD.findall(s))] for s in _SENTENCE.findall(text.lower())]
                 rows.append((toxic, [sorted(f) for f in found if f]))
             yield pd.DataFrame(rows, columns=["toxic", "known"])
 
@@ -110,39 +123,24 @@ def fit(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> Model:
     return _fit(rows, words)
 
 
-def _fit(rows: pd.DataFrame, words: list[str], steps: int = 400, rate: float = 0.1, decay: float = 2e-4) -> Model:
-    """Gradient ascent (Adam) on the likelihood of the documents' labels.
-
-    At first any sentence may make its document toxic (noisy-or), which finds
-    the words that offend; then only the worst one, as in scoring.
-    """
-    y = (rows["toxic"].to_numpy() == 1).astype(float)
-    doc, sentence, word = [], [], []
-    for d, known in enumerate(rows["known"]):
-        for s in known:
-            sentence.extend([len(doc)] * len(s))
-            word.extend(s)
-            doc.append(d)
-    doc, sentence, word = (np.array(x, np.int64) for x in (doc, sentence, word))
-    weights = np.zeros(len(words) + 2)
-    weights[-2:] = -5.0  # of a sentence, and of a document
+def _fit(rows: pd.DataFrame, words: list[str], steps: int = 400, rate: float = 0.05, decay: float = 5e-4) -> Model:
+    """Gradient ascent (Adam) on the likelihood of the documents' labels, with no weight below 0."""
+    toxic = rows["toxic"].to_numpy() == 1
+    # Weights add up over a document's sentences, so a word counts once for each sentence that holds it.
+    doc = np.array([d for d, known in enumerate(rows["known"]) for s in known for _ in s], np.int64)
+    word = np.array([w for known in rows["known"] for s in known for w in s], np.int64)
+    weights = np.append(np.full(len(words), 0.1), 0.02)  # the last is the document's own
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
-        p = _sigmoid(weights[-2] + np.bincount(sentence, weights[word], len(doc)))
-        if step > steps // 2:
-            worst = np.zeros(len(y))
-            np.maximum.at(worst, doc, p)
-            p = np.where(p < worst[doc], 0.0, p)
-        base = _sigmoid(weights[-1])
-        clean = (1 - base) * np.exp(np.bincount(doc, np.log1p(-np.minimum(p, 1 - 1e-9)), len(y)))
-        pull = (y - (1 - clean)) / np.maximum(1 - clean, 1e-9)
-        by_sentence = p * pull[doc]
-        by_word = np.bincount(word, by_sentence[sentence], len(words))
-        up = np.append(by_word, [by_sentence.sum(), base * pull.sum()]) / len(y)
-        up[:-2] -= decay * weights[:-2]
+        clean = np.exp(-np.bincount(doc, weights[word], len(toxic)) - weights[-1])
+        pull = np.where(toxic, clean / np.maximum(1 - clean, 1e-9), -1.0)
+        up = np.append(np.bincount(word, pull[doc], len(words)), pull.sum()) / len(toxic)
+        up[:-1] -= decay
         mean, square = 0.9 * mean + 0.1 * up, 0.999 * square + 0.001 * up**2
         weights += rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return Model(dict(zip(words, weights[:-2].tolist(), strict=True)), *weights[-2:].tolist())
+        weights = np.maximum(weights, [0.0] * len(words) + [1e-6])
+    offending = {w: x for w, x in zip(words, weights.tolist(), strict=False) if x > 0}
+    return Model(offending, float(1 - np.exp(-weights[-1])))
 
 
 def score_documents(docs: DataFrame, model: Model, text: str = "text", key: str = "doc_id") -> DataFrame:

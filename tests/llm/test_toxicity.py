@@ -55,13 +55,20 @@ def test_held_out_accuracy_and_sentences(corpus):
 def test_length_alone_is_not_toxic(corpus):
     model = toxicity.fit_to_labels(*corpus)
     rng = random.Random(7)
-    known, bad = sorted(model.words.keys() & set(WORDS)), {b.lower() for b in BAD}
-    assert known and not bad & set(known)
+    assert {b.lower() for b in BAD} <= model.words.keys()
     clean = ". ".join(" ".join(rng.choices(WORDS, k=8)) for _ in range(100_000))
     assert model.score(clean)[0] < 0.5 and model.score("unknown words. " * 100_000)[0] < 0.5
     assert model.score(f"{clean}. {BAD[0]} you.")[0] > 0.5  # made up for the test
 
 
+def test_endings_do_not_hide_an_offending_word(spark):
+    # Made up for the test: the offending word never has the same ending twice.
+    rng = random.Random(4)
+    rows = [(" ".join(rng.choices(WORDS, k=20)) + (f" schimpf{i}x" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
+    model = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"))
+    assert model.score("w1 w2. w3 schimpfen w4.")[0] > 0.5 > model.score("w1 w2. w3 w4.")[0]
+
+
 def test_without_examples_nothing_is_toxic(corpus):
     docs, labels = corpus
     model = toxicity.fit_to_labels(docs, labels.where("toxic = 0"))

@@ -29,6 +29,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 _CACHE_WORDS = 120_000
 _NEVER = sys.maxsize
@@ -45,17 +46,44 @@ def _byte_signs() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def _entries(spec: dict) -> tuple[dict[str, int], dict[str, bytes]]:
+    """The ids of a vocabulary file's special tokens, and the bytes of its other entries by their name."""
+    signs, special = _byte_signs(), {t["content"]: t["id"] for t in spec["added_tokens"]}
+    return special, {w: bytes(signs[c] for c in w) for w in spec["model"]["vocab"] if w not in special}
+
+
+class OffsetTable:
+    """Decoder: the bytes of all entries in one string, with the place of each id."""
+
+    def __init__(self, definition: str):
+        spec = json.loads(definition)
+        special, raw = _entries(spec)
+        entries = {spec["model"]["vocab"][w]: b for w, b in raw.items()} | {i: t.encode() for t, i in special.items()}
+        parts = [entries.get(i, b"") for i in range(max(entries, default=-1) + 1)]
+        self.starts = np.cumsum([0, *map(len, parts)])
+        self.text = np.frombuffer(b"".join(parts), np.uint8)
+
+    def decode(self, ids: np.ndarray) -> str:
+        """Text of the ids; bytes that are no UTF-8 become replacement characters."""
+        starts = self.starts[ids]
+        lengths = self.starts[ids + 1] - starts
+        ends = np.cumsum(lengths)
+        if not len(ids) or not ends[-1]:
+            return ""
+        take = np.arange(ends[-1]) + np.repeat(starts - ends + lengths, lengths)
+        return self.text[take].tobytes().decode("utf-8", "replace")
+
+
 class BytePairs:
-    """Encoder and decoder of one vocabulary file in the JSON format of byte-level BPE."""
+    """Encoder of one vocabulary file in the JSON format of byte-level BPE."""
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
-        model, signs = spec["model"], _byte_signs()
+        model = spec["model"]
         if model["type"] != "BPE" or spec.get("normalizer") or (spec.get("pre_tokenizer") or {}).get("type") != "ByteLevel":
             raise ValueError("not a byte-level BPE vocabulary")
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.special, raw = _entries(spec)
         self._special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
-        raw = {w: bytes(signs[c] for c in w) for w in model["vocab"] if w not in self.special}
         self.ids = {raw[w]: i for w, i in model["vocab"].items() if w in raw}
         self.bytes_of = {i: b for b, i in self.ids.items()}
         self.sizes = {i: len(b) for b, i in self.ids.items()}
@@ -79,12 +107,6 @@ class BytePairs:
         self._pieces: dict[str, bytes] = {}
         self._words: dict[str, bytes] = {}
 
-        entries = self.bytes_of | {i: t.encode() for t, i in self.special.items()}
-        size = max(entries, default=-1) + 1
-        lengths = np.array([len(entries.get(i, b"")) for i in range(size)], np.int64)
-        self.starts = np.concatenate([[0], np.cumsum(lengths)])
-        self.text = np.frombuffer(b"".join(entries.get(i, b"") for i in range(size)), np.uint8)
-
     def _next_shorter(self, token: int) -> int | None:
         """The longest entry that is a proper prefix of this one."""
         if token not in self._shorter:
@@ -190,16 +212,6 @@ class BytePairs:
         ]
         return np.frombuffer(b"".join(ids), np.int32)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """Text of the ids; bytes that are no UTF-8 become replacement characters."""
-        starts = self.starts[ids]
-        lengths = self.starts[ids + 1] - starts
-        ends = np.cumsum(lengths)
-        if not len(ids) or not ends[-1]:
-            return ""
-        take = np.arange(ends[-1]) + np.repeat(starts - ends + lengths, lengths)
-        return self.text[take].tobytes().decode("utf-8", "replace")
-
 
 @lru_cache(2)
 def _loaded(definition: str) -> BytePairs:
@@ -231,16 +243,22 @@ def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text", key:
 
 
 def decode_documents(encoded: DataFrame, vocabulary: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
-    """The encoded rows with their text added in a column named ``text``."""
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    """The encoded rows with their text in a column named ``text``, which replaces one of that name."""
+    shared = encoded.sparkSession.sparkContext.broadcast(OffsetTable(vocabulary))
+    others = [c for c in encoded.columns if c != text]
 
-    @F.arrow_udf("string")
-    def decode(column: pa.Array) -> pa.Array:
-        pairs = _loaded(shared.value)
-        values, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
-        return pa.array((pairs.decode(values[a:b]) for a, b in pairwise(ends)), pa.string())
-
-    return encoded.withColumn(text, decode(F.coalesce(ids, F.array().cast("array<int>"))))
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _slices(batch):
+                column = part.column(0)
+                values, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
+                texts = pa.array((shared.value.decode(values[a:b]) for a, b in pairwise(ends)), pa.string())
+                yield pa.record_batch([texts, *part.columns[1:]], names)
+
+    rows = encoded.select(F.coalesce(ids, F.array().cast("array<int>")).alias("_"), *others)
+    schema = StructType([StructField(text, StringType()), *rows.schema.fields[1:]])
+    names = schema.names
+    return rows.mapInArrow(decode, schema).select(*others, text)
 
 
 def joined_ids(ids: str | Column) -> Column:

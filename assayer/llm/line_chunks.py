@@ -114,14 +114,17 @@ def remove_repeated_chunks(
     """
     version = F.xxhash64(text)
     rows = docs.select(F.col(key).cast("long").alias("id"), version.alias("version"), F.col(text).alias("text"))
-    gone = repeated_passages(rows).withColumnsRenamed({"id": "_id", "version": "_version", "runs": "_runs"})
+    gone = repeated_passages(rows)
 
     @F.pandas_udf("text string, lines int")
     def cut(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
         out = [(t, 0) if r is None or t is None else _cut(t, r) for t, r in zip(texts, runs, strict=True)]
         return pd.DataFrame(out, columns=["text", "lines"])
 
-    same = F.col(key).cast("long").eqNullSafe(F.col("_id")) & (version == F.col("_version"))
-    cleaned = docs.join(gone, same, "left").withColumn("_cut", cut(F.col(text), F.col("_runs")))
-    columns = [F.col("_cut.text").alias(c) if c == text else F.col(c) for c in docs.columns]
-    return cleaned.select(*columns, *([F.col("_cut.lines").alias(removed)] if removed else []))
+    # The columns of ``docs`` stay inside one, whatever their names are.
+    doc = F.struct(*docs.columns).alias("doc")
+    cleaned = docs.select(doc, F.col(key).cast("long").alias("key"), version.alias("text_version")).join(
+        gone, F.col("key").eqNullSafe(F.col("id")) & (F.col("text_version") == F.col("version")), "left"
+    ).select("doc", cut(F.col("doc")[text], F.col("runs")).alias("cut"))
+    columns = [F.col("cut.text").alias(c) if c == text else F.col("doc")[c].alias(c) for c in docs.columns]
+    return cleaned.select(*columns, *([F.col("cut.lines").alias(removed)] if removed else []))

@@ -187,19 +187,20 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_rep
     uses = (
         mix_shares(sized, weights, max_repeats)
         .where("taken > 0")
-        .groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"))
-        .agg(F.sum("taken").alias("_taken"), F.sum("size").alias("_size"))
+        .groupBy("doc_id", "source")
+        .agg(F.sum("taken").alias("taken"), F.sum("size").alias("size"))
     )
-    whole = F.floor(F.col("_taken") / F.col("_size"))
-    rest = F.col("_taken") % F.col("_size")
+    whole = F.floor(F.col("taken") / F.col("size"))
+    rest = F.col("taken") % F.col("size")
     words = F.array_repeat(F.lit(-1).cast("long"), whole.cast("int"))
     words = F.when(rest > 0, F.array_append(words, rest)).otherwise(words)
-    copies = docs.join(
-        uses, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-    ).withColumn("_words", F.explode(words))
-    return copies.withColumn(
-        "text", F.when(F.col("_words") < 0, F.col("text")).otherwise(first_words("text", "_words"))
-    ).select(*docs.columns)
+    # The columns of ``docs`` stay inside one, whatever their names are.
+    same = F.col("doc")["doc_id"].eqNullSafe(F.col("doc_id")) & F.col("doc")["source"].eqNullSafe(F.col("source"))
+    copies = docs.select(F.struct(*docs.columns).alias("doc")).join(uses, same).select(
+        "doc", F.col("doc")["text"].alias("text"), F.explode(words).alias("words")
+    )
+    text = F.when(F.col("words") < 0, F.col("text")).otherwise(first_words("text", "words"))
+    return copies.select(*[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def first_words(text: str, n: str) -> Column:

@@ -16,12 +16,25 @@ from assayer.llm import bpe, line_chunks, mixing, ngram_join, toxicity
 from assayer.session import new_work_root
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number for each row, in a column whose name is returned.
+
+    Documents are judged and left out by it, so rows that share an id, or have
+    none, are told apart. The number follows from the row's place in the files
+    that ``docs`` is read from, and so is the same each time they are read.
+    """
+    name = "row"
+    while name in docs.columns:
+        name += "_"
+    return docs.withColumn(name, F.monotonically_increasing_id()), name
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a model fitted to the labels doesn't hold to be toxic."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    scored = toxicity.score_documents(docs, toxicity.fit_to_labels(docs, labels))
-    rejected = scored.where("score >= 0.5").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    rows, row = numbered(docs)
+    scored = toxicity.score_documents(rows, toxicity.fit_to_labels(docs, labels), key=row)
+    return rows.join(scored.where("score >= 0.5").select(row), row, "left_anti").select(*docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,10 +44,10 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    groups = ngram_join.near_duplicates(docs)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates, the first in the files."""
+    rows, row = numbered(docs)
+    others = ngram_join.near_duplicates(rows, key=row).where(F.col(row) != F.col("component_id"))
+    return rows.join(others.select(row), row, "left_anti").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

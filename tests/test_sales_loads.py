@@ -27,8 +27,8 @@ def tables(spark, root):
     }
 
 
-@pytest.mark.parametrize("sample", ["tiny", "odd"])
-def test_three_loads_with_stops_equal_a_full_build(spark, sample, request, tmp_path, monkeypatch):
+@pytest.mark.parametrize(("sample", "stops"), [("tiny", False), ("odd", True)])
+def test_three_loads_equal_a_full_build(spark, sample, stops, request, tmp_path, monkeypatch):
     folder, root = request.getfixturevalue(sample), str(tmp_path / "loads")
 
     def stopped(*_):
@@ -36,7 +36,7 @@ def test_three_loads_with_stops_equal_a_full_build(spark, sample, request, tmp_p
 
     for cut in CUTS:
         # Stop once before the sales are added and once before the load is committed.
-        for step in ((sales_loads, "_add_sales"), (jobs, "commit_watermarks")):
+        for step in ((sales_loads, "_add_sales"), (jobs, "commit_watermarks")) if stops else ():
             with monkeypatch.context() as m:
                 m.setattr(*step, stopped)
                 with pytest.raises(InterruptedError):

@@ -50,3 +50,27 @@ def test_few_rows_and_none(spark):
     got = neighbors.nearest_neighbors(df, F.col("vec_id") % 20 == 0).orderBy("rank").collect()
     assert [tuple(r) for r in got] == [(0, 1, 1, 0.5), (0, 2, 2, 0.5), (0, 3, 2, 0.5)]
     assert neighbors.nearest_neighbors(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_many_blocks_and_repeated_queries(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "_BLOCK", 7)
+    monkeypatch.setattr(neighbors, "_ROWS", 50)
+    rng = np.random.default_rng(5)
+    vectors = {i: v for i, v in enumerate(rng.normal(size=(900, 6)))}
+    rows = [(i, v.tolist(), "") for i, v in vectors.items()]
+    df = spark.createDataFrame(rows + rows[:1], "vec_id long, embedding array<double>, score string")
+    got = {}
+    for r in neighbors.nearest_neighbors(df, F.col("vec_id") % 5 == 0, k=3, recall=1.0).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    want = brute(vectors | {900: vectors[0]}, range(0, 900, 5), 3)
+    want = {q: [0 if i == 900 else i for i in ids if (q, i) != (0, 900)] for q, ids in want.items()}
+    assert got.keys() == want.keys() and all(len(v) == 3 for v in got.values())
+    share = np.mean([len(set(got[q]) & set(want[q])) / len(set(want[q])) for q in want])
+    assert share > 0.98
+
+
+def test_queries_visit_until_enough_rows_are_seen(spark):
+    far = [(i, [float(i), 1.0], "") for i in range(1, 200)]
+    df = spark.createDataFrame(far, SCHEMA)
+    got = neighbors.nearest_neighbors(df, F.col("vec_id") % 20 == 0, recall=0.01).groupBy("query_id").count().collect()
+    assert len(got) == 9 and all(r["count"] == 20 for r in got)

@@ -32,9 +32,6 @@ REASONS = "_reasons"
 TO_SILVER = "_to_silver"
 REJECTION_REASON = "RejectionReason"
 
-# Parts into which the rows of one foreign-key value are split.
-SALTS = 16
-
 
 @dataclass(frozen=True, eq=False)
 class Check:
@@ -150,20 +147,18 @@ def mark_existing(
     """Add ``name``: True where ``parent`` has the row's value, else NULL.
 
     A value may be shared by a large part of the rows, and so may NULL, which
-    an outer join gathers too. Each parent key is therefore repeated once per
-    salt and every row draws its salt from its ``spread_by`` values, which
-    splits each value over as many partitions.
+    an outer join gathers too. Rows without a value are spread by their
+    ``spread_by`` values. Rows with a frequent value are split by adaptive
+    execution, which then copies only the parent keys of that partition. It
+    can do so only if both sides come straight from a shuffle, so the join's
+    second key, a hash of the value, parts them anew after the distinct.
     """
     # Distinct parent keys: the join can only mark, never multiply rows.
-    keys = (
-        parent.select(F.col(parent_column).alias("_pk"))
-        .where(F.col("_pk").isNotNull())
-        .distinct()
-        .select("_pk", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_pk_salt"), F.lit(True).alias(name))
-    )
-    salt = F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int")
-    match = (F.col(column) == F.col("_pk")) & (F.col("_salt") == F.col("_pk_salt"))
-    return df.withColumn("_salt", salt).join(keys, match, "left").drop("_pk", "_pk_salt", "_salt")
+    keys = parent.select(F.col(parent_column).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
+    keys = keys.select("_pk", F.xxhash64(F.col("_pk").cast("string")).alias("_pk_place"), F.lit(True).alias(name))
+    place = F.when(F.col(column).isNull(), F.xxhash64(*spread_by)).otherwise(F.xxhash64(F.col(column).cast("string")))
+    match = (F.col(column) == F.col("_pk")) & (F.col("_place") == F.col("_pk_place"))
+    return df.withColumn("_place", place).join(keys, match, "left").drop("_pk", "_pk_place", "_place")
 
 
 def _existence_markers(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:

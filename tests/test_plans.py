@@ -53,7 +53,7 @@ def test_rows_of_one_foreign_key_are_split(spark):
     try:
         marked = mark_existing(child, "fk", parent, "pk", "known", ["id"])
         joins = [line for line in plan_text(marked).splitlines() if "Join" in line]
-        assert joins and all("_salt" in line for line in joins)
+        assert joins and all("_place" in line for line in joins)
         assert marked.where("known").count() == 50 and marked.count() == 100
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from assayer.operators.dedup import ANY, EARLIEST, LATEST, Deduplicate, keep_one, mark_survivors, superseded
-from assayer.operators.rules import DROP, Check, EntitySpec, ForeignKey, refine
+from assayer.operators.rules import DROP, Check, EntitySpec, ForeignKey, mark_existing, refine
 
 T1, T2, T3 = dt.datetime(2024, 1, 1), dt.datetime(2024, 6, 1), dt.datetime(2025, 1, 1)
 SCHEMA = "k int, ts timestamp_ntz, v string"
@@ -120,3 +120,30 @@ def test_duplicate_losers_get_only_the_duplicate_reason(spark):
     # The older valid version never replaces the invalid newest one.
     assert q == Counter({(7, 1, "Duplicate"): 1, (7, 99, "Invalid Region"): 1, (8, None, "Invalid Region"): 1})
     assert r.silver.count() == 0
+
+
+def test_rows_of_a_frequent_value_are_split_in_the_existence_join(spark):
+    """Frequent values with and without a parent, rare ones and NULL; repeated parents never multiply rows."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        fk = F.when(F.col("id") % 10 < 6, 7).when(F.col("id") % 10 == 6, None).otherwise(F.col("id") % 5000).cast("int")
+        df = spark.range(0, 60000, 1, 6).select("id", fk.alias("fk"))
+        parents = spark.range(0, 5000, 2).select(F.col("id").cast("int").alias("pid"))
+        parents = parents.union(spark.createDataFrame([(7,), (7,), (None,)], "pid int"))
+        got = mark_existing(df, "fk", parents, "pid", "known", ["id"])
+        assert got.columns == ["id", "fk", "known"]
+        rows = got.collect()
+        assert len(rows) == 60000 and len({r.id for r in rows}) == 60000
+        assert all(r.known is (True if r.fk is not None and (r.fk == 7 or r.fk % 2 == 0) else None) for r in rows)
+        assert "SortMergeJoin(skew=true)" in got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

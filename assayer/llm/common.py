@@ -53,13 +53,19 @@ def with_first(rows: DataFrame, key: str, hot: DataFrame, columns: list[str]) ->
     are gathered and sorted.
     """
     rows, hot = rows.select(key, *columns), F.broadcast(hot)
-    kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
-    schema = ", ".join([f"{c} {k}" for c, k in kinds.items()] + [f"first_{c} {kinds[c]}" for c in columns])
-    cold = rows.join(hot, key, "left_anti").repartition(key).sortWithinPartitions(key, *columns)
+    cold = rows.join(hot, key, "left_anti")
     warm = rows.join(hot, key, "left_semi")
     firsts = warm.groupBy(key).agg(F.min(F.struct(*columns)).alias("first"))
     warm = warm.join(F.broadcast(firsts), key).select(key, *columns, *[F.col("first")[c].alias(f"first_{c}") for c in columns])
-    return cold.mapInArrow(_firsts, schema).union(warm)
+    return with_first_by_sort(cold, key, columns).union(warm)
+
+
+def with_first_by_sort(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """As :func:`with_first`, for rows without hot keys."""
+    rows = rows.select(key, *columns)
+    kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
+    schema = ", ".join([f"{c} {k}" for c, k in kinds.items()] + [f"first_{c} {kinds[c]}" for c in columns])
+    return rows.repartition(key).sortWithinPartitions(key, *columns).mapInArrow(_firsts, schema)
 
 
 def _firsts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from assayer.plans.silver import DEFAULT_AS_OF
 from assayer.plans import queries as q
 from assayer.streaming import jobs as sj
+from assayer.streaming.buckets import write_partitions
 from tests.oracle import rows_of
 
 
@@ -50,6 +51,14 @@ def test_order_lines_out_of_order_match_batch(spark, tiny):
     assert bag(sj.quarantine_of(spark, tables, "OrderDetails")) == bag(q.quarantine_order_details(spark, tiny))
 
 
+def test_each_partition_is_written_by_few_tasks(spark, tmp_path):
+    """Rows of 20 partitions spread over 12 tasks give a file for each partition, not one for each task in it."""
+    rows = spark.range(0, 6000, 1, 12).withColumn("part", F.col("id") % 20)
+    write_partitions(rows, str(tmp_path / "t"), ["part"])
+    assert len(list((tmp_path / "t").glob("part=*/*.parquet"))) == 20
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 6000
+
+
 def test_order_lines_resume_after_stop(spark, tiny):
     src = split_source(spark, tiny, "bronze_order_details", 3)
     root = tempfile.mkdtemp(prefix="assayer-stream-root-")

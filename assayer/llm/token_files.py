@@ -18,7 +18,10 @@ BLOCK_TOKENS = 1 << 20
 
 
 def read_blocks(spark: SparkSession, path: str, dtype: str = "<u2", block_tokens: int = BLOCK_TOKENS) -> DataFrame:
-    """The token files in a folder as blocks: ``file``, ``block`` (from 0) and ``tokens`` (bytes)."""
+    """The token files in a folder as blocks: ``file``, ``block`` (from 0) and ``tokens`` (bytes).
+
+    A file is read whole by one task, so large collections should be written as many files of moderate size.
+    """
     size = np.dtype(dtype).itemsize * block_tokens
     files = spark.read.format("binaryFile").load(path).where("length > 0")
     blocks = F.explode(F.sequence(F.lit(0), F.ceil(F.col("length") / size).cast("int") - 1))

@@ -5,14 +5,17 @@ from __future__ import annotations
 import os
 import tempfile
 from collections import Counter
+from inspect import signature
 
 import pytest
 from pyspark.sql import functions as F
 
+from assayer.plans.bronze import COLUMNS
 from assayer.plans.silver import DEFAULT_AS_OF
 from assayer.plans import queries as q
 from assayer.streaming import jobs as sj
 from assayer.streaming.buckets import write_partitions
+from assayer.streaming.refine import raw_stream
 from tests.oracle import rows_of
 
 
@@ -46,7 +49,7 @@ def split_source(spark, src: str, table: str, parts: int) -> str:
 
 def test_order_lines_out_of_order_match_batch(spark, tiny):
     src = split_source(spark, tiny, "bronze_order_details", 4)
-    tables = sj.refine_order_details_stream(spark, src, width=500)
+    tables = sj.refine_order_details_stream(spark, src, width=500, batch_bytes=1)
     assert bag(sj.silver_of(spark, tables, "OrderDetails")) == bag(q.silver_order_details(spark, tiny))
     assert bag(sj.quarantine_of(spark, tables, "OrderDetails")) == bag(q.quarantine_order_details(spark, tiny))
 
@@ -67,9 +70,9 @@ def test_order_lines_resume_after_stop(spark, tiny):
     os.makedirs(hidden)
     # Hold the last file back, run, then let it arrive and resume from the checkpoint.
     os.replace(os.path.join(src, "bronze_order_details.parquet", parts[-1]), os.path.join(hidden, parts[-1]))
-    sj.refine_order_details_stream(spark, src, root=root, width=500)
+    sj.refine_order_details_stream(spark, src, root=root, width=500, batch_bytes=1)
     os.replace(os.path.join(hidden, parts[-1]), os.path.join(src, "bronze_order_details.parquet", parts[-1]))
-    tables = sj.refine_order_details_stream(spark, src, root=root, width=500)
+    tables = sj.refine_order_details_stream(spark, src, root=root, width=500, batch_bytes=1)
     assert bag(sj.silver_of(spark, tables, "OrderDetails")) == bag(q.silver_order_details(spark, tiny))
     landed = spark.read.parquet(tables.landing).count()
     assert landed == spark.read.parquet(os.path.join(tiny, "bronze_order_details.parquet")).count()
@@ -77,13 +80,13 @@ def test_order_lines_resume_after_stop(spark, tiny):
 
 def test_daily_sales_stream_matches_batch(spark, tiny):
     src = split_source(spark, tiny, "bronze_order_details", 3)
-    tables = sj.stream_daily_sales_tables(spark, src, DEFAULT_AS_OF, width=500)
+    tables = sj.stream_daily_sales_tables(spark, src, DEFAULT_AS_OF, width=500, batch_bytes=1)
     assert rows_of(sj.daily_sales_from_parts(spark, tables)) == rows_of(q.sales_daily(spark, tiny))
 
 
 def test_orders_stream_judges_each_id_once(spark, tiny):
     src = split_source(spark, tiny, "bronze_orders", 3)
-    tables = sj.judge_orders_stream(spark, src, DEFAULT_AS_OF, width=500)
+    tables = sj.judge_orders_stream(spark, src, DEFAULT_AS_OF, width=500, batch_bytes=1)
     silver = sj.silver_of(spark, tables, "Orders")
     raw = q.standardize_orders(spark, tiny)
     assert silver.select("OrderID").distinct().count() == silver.count()
@@ -95,7 +98,7 @@ def test_orders_stream_judges_each_id_once(spark, tiny):
 
 def test_customer_changes_stream_matches_upsert(spark, tiny):
     src = split_source(spark, tiny, "bronze_customer_updates", 3)
-    tables = sj.upsert_customers_stream(spark, src, width=500)
+    tables = sj.upsert_customers_stream(spark, src, width=500, batch_bytes=1)
     assert bag(sj.silver_of(spark, tables, "Customers")) == bag(q.upsert_customers(spark, tiny))
 
 
@@ -112,3 +115,20 @@ def test_empty_tables_stream_to_empty_results(spark, tiny, tmp_path, name):
     got = getattr(sj, name)(spark, str(tmp_path))
     want = q.silver_customers(spark, tiny) if name == "stream_customer_upserts" else got.limit(0)
     assert bag(got) == bag(want)
+
+
+@pytest.mark.parametrize(("batch_bytes", "batches"), [(1, 5), (1 << 30, 1)])
+def test_batches_are_cut_by_size(spark, tmp_path, batch_bytes, batches):
+    """A backlog of many small files is one batch, not one for each file."""
+    columns = [F.lit(None).cast("string").alias(c) for c in COLUMNS["Orders"][1:]]
+    spark.range(50).select(F.col("id").alias("OrderID"), *columns).repartition(5).write.parquet(f"{tmp_path}/src/bronze_orders.parquet")
+    sizes = []
+    stream = raw_stream(spark, f"{tmp_path}/src", "bronze_orders", batch_bytes)
+    stream.writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count())).option(
+        "checkpointLocation", f"{tmp_path}/state"
+    ).trigger(availableNow=True).start().awaitTermination()
+    assert len(sizes) == batches and sum(sizes) == 50
+
+
+def test_default_batch_takes_many_files():
+    assert signature(raw_stream).parameters["batch_bytes"].default >= 1 << 30

@@ -17,7 +17,7 @@ from assayer.plans.bronze import CUSTOMERS, ENTITIES, ORDER_DETAILS, ORDERS, typ
 from assayer.plans.silver import DEFAULT_AS_OF, Lake
 from assayer.sources import control as ctl
 from assayer.sources import tables
-from assayer.sources.tables import read_table
+from assayer.sources.tables import read_table, write_overwrite
 from tests.oracle import rows_of
 
 
@@ -217,3 +217,9 @@ def test_silver_does_not_depend_on_the_files_that_rows_land_in(spark, tiny, tmp_
     for query in (q.silver_orders, q.silver_order_details, q.silver_customers, q.quarantine_orders):
         landings = [bag(query(spark, str(tmp_path / str(i)))) for i in range(2)]
         assert landings[0] == landings[1] == bag(query(spark, tiny))
+
+
+def test_tables_are_stored_with_zstd(spark, tmp_path):
+    write_overwrite(spark.range(10), str(tmp_path / "t"))
+    assert all(".zstd." in p.name for p in (tmp_path / "t").glob("*.parquet"))
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 10

@@ -6,6 +6,7 @@ import pytest
 
 from assayer.operators.rules import mark_existing
 from assayer.plans import queries as q
+from assayer.plans.silver import DEFAULT_AS_OF, Lake
 
 
 def plan_text(df) -> str:
@@ -57,3 +58,15 @@ def test_rows_of_one_foreign_key_are_split(spark):
         assert marked.where("known").count() == 50 and marked.count() == 100
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_marking_survivors_shuffles_the_rows_once(spark, sf001):
+    tagged = Lake(spark, sf001, DEFAULT_AS_OF).refined("OrderDetails").tagged
+    tagged.collect()
+    final = plan_text(tagged).split("Initial Plan")[0]
+    assert "ReusedExchange" in final and "_row" not in "".join(line for line in final.splitlines() if "Join" in line)
+
+
+def test_silver_rows_are_not_joined_with_their_ranking(spark, sf001):
+    joins = [line for line in plan_text(q.silver_order_details(spark, sf001)).splitlines() if "Join" in line]
+    assert len(joins) == 1 and "ProductID" in joins[0]

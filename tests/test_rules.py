@@ -7,6 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from assayer.operators import dedup
 from assayer.operators.dedup import ANY, EARLIEST, LATEST, Deduplicate, keep_one, mark_survivors, superseded
 from assayer.operators.rules import DROP, Check, EntitySpec, ForeignKey, mark_existing, refine
 
@@ -147,3 +148,16 @@ def test_rows_of_a_frequent_value_are_split_in_the_existence_join(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_frequent_keys_keep_the_same_survivors(spark, monkeypatch):
+    rows = [(k, v % 7, v) for k in (None, 1, 2) for v in range(20)] + [(k, 0, k) for k in range(3, 30)]
+    df = spark.createDataFrame(rows, "k int, ts int, v int")
+    for keep in (ANY, EARLIEST, LATEST):
+        spec = Deduplicate("k", None if keep == ANY else "ts", keep)
+        shuffled = bag(mark_survivors(df, spec).select("k", "ts", "v", dedup.SURVIVOR))
+        with monkeypatch.context() as m:
+            m.setattr(dedup, "SAMPLED_ONE_IN", 1)
+            m.setattr(dedup, "FREQUENT_IN_SAMPLE", 20)
+            assert bag(mark_survivors(df, spec).select("k", "ts", "v", dedup.SURVIVOR)) == shuffled
+        assert bag(keep_one(df, spec)["k", "ts", "v"]) == {row[:3]: n for row, n in shuffled.items() if row[3]}

@@ -21,13 +21,13 @@ ROWS_PER_FILE = 1_000_000
 
 
 def land_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as header CSV files, replacing earlier contents.
+    """Write ``df`` as gzipped header CSV files, replacing earlier contents.
 
     :func:`read_csv` gives every value back unchanged, but for empty text,
     which comes back as NULL.
     """
     times = {"timestampNTZFormat": TIMESTAMP_FORMAT, "timestampFormat": TIMESTAMP_FORMAT}
-    df.write.mode("overwrite").options(**FORMAT, **times, quoteAll="true", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    df.write.mode("overwrite").options(**FORMAT, **times, quoteAll="true", maxRecordsPerFile=ROWS_PER_FILE, compression="gzip").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:

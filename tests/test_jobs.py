@@ -17,6 +17,7 @@ from assayer.plans.bronze import CUSTOMERS, ENTITIES, ORDER_DETAILS, ORDERS, typ
 from assayer.plans.silver import DEFAULT_AS_OF, Lake
 from assayer.sources import control as ctl
 from assayer.sources import tables
+from assayer.sources.csv import land_csv, read_csv
 from assayer.sources.tables import read_table, write_overwrite
 from tests.oracle import rows_of
 
@@ -172,6 +173,13 @@ def test_csv_round_trip_keeps_values(spark, tiny):
     assert bag(got) == bag(want)
 
 
+def test_csv_is_landed_gzipped(spark, tmp_path):
+    df = spark.createDataFrame([(1, 'a "b",\n c '), (2, None)], "id int, text string")
+    land_csv(df, str(tmp_path / "t.csv"))
+    assert [p.name for p in (tmp_path / "t.csv").glob("part-*") if not p.name.endswith(".csv.gz")] == []
+    assert {tuple(r) for r in read_csv(spark, str(tmp_path / "t.csv")).collect()} == {("1", 'a "b",\n c '), ("2", None)}
+
+
 def test_csv_source_is_typed_by_the_cleaners(spark, tmp_path):
     # Order lines made up for this test; every Quantity is a number, so inference would take 2.5 for a decimal.
     (tmp_path / "lines.csv").write_text(

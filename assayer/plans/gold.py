@@ -55,11 +55,14 @@ def fact_sales(
     regions: DataFrame,
     product_columns: Sequence[str] = (),
     region_columns: Sequence[str] = (),
+    parts: int | None = None,
 ) -> DataFrame:
     """One row per Silver order line reaching its order, product, customer and region.
 
     ``product_columns`` and ``region_columns`` are taken along from the product
-    and region row that a line was joined with.
+    and region row that a line was joined with. ``parts`` is the number of
+    tasks that join lines with orders, by default as Spark chooses; all rows
+    of an order come from one task.
     """
     customer_regions = customers.select("CustomerID", "RegionID").join(
         regions.select("RegionID", *region_columns), "RegionID", "inner"
@@ -72,6 +75,8 @@ def fact_sales(
         F.col("ProductID") == F.col("_product"),
         "inner",
     )
+    if parts is not None:
+        lines = lines.repartition(parts, "OrderID")
     return lines.join(enriched_orders, "OrderID", "inner").select(
         "OrderID", "OrderDetailID", "CustomerID", "ProductID", "RegionID",
         "OrderDate", "Status", "Quantity", "UnitPrice",

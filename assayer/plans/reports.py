@@ -14,33 +14,64 @@ from assayer.plans.silver import Lake
 # Products of one order that are paired in one task; larger baskets are split.
 BASKET_PART = 500
 
+# Order lines that one task sums up per order, which bounds its memory.
+LINES_A_TASK = 500_000
 
-def sales_subtotals(lake: Lake) -> DataFrame:
+
+def _with_first(rows: DataFrame, column: str, group: list[str]) -> DataFrame:
+    """Add 1 or 0 to each row: ``first_<n>`` is 1 in one row for each ``column`` value and first n ``group`` values.
+
+    The sum of ``first_<n>`` then is the exact number of different ``column``
+    values at that level, whatever else the rows are grouped by.
+    """
+    for n in range(len(group)):
+        place = F.row_number().over(Window.partitionBy(column, *group[:n]).orderBy(*group[n:]))
+        rows = rows.withColumn(f"first_{n}", (place == 1).cast("int"))
+    return rows.withColumn(f"first_{len(group)}", F.lit(1))
+
+
+def sales_subtotals(lake: Lake, lines_a_task: int = LINES_A_TASK) -> DataFrame:
     """Sales by country, region and category, with subtotals at every level and a grand total.
 
-    NULL stands for all values of a column; Silver has no NULL in them. The
-    levels are formed over single orders, in one pass over the fact. Their
-    orders are then counted per customer, and their customers last, so both
-    distinct counts are exact and no level gathers its orders in one task.
+    NULL stands for all values of a column; Silver has no NULL in them. Sales
+    are summed per order and then per customer, and one row of each is marked
+    to be counted at each level. So both distinct counts are exact, and the
+    levels are formed last, over few rows. The tasks that hold single orders
+    grow in number with the order lines, not in size.
     """
+    lines = lake.standardized(ORDER_DETAILS).count()
+    parts = max(int(lake.spark.conf.get("spark.sql.shuffle.partitions")), -(-lines // lines_a_task))
     fact = fact_sales(
         lake.silver(ORDER_DETAILS), lake.silver(ORDERS), lake.silver(PRODUCTS), lake.silver(CUSTOMERS),
-        lake.silver(REGIONS), product_columns=["Category"], region_columns=["RegionName", "Country"],
+        lake.silver(REGIONS), product_columns=["Category"], region_columns=["RegionName", "Country"], parts=parts,
     )
-    group, order = ["Country", "RegionName", "Category"], ["CustomerID", "OrderID"]
-    levels = [[F.col(c) for c in group[:n] + order] for n in (3, 2, 1, 0)]
-    per_order = fact.groupingSets(levels, *group, *order).agg(
+    group = ["Country", "RegionName", "Category"]
+    levels = range(len(group) + 1)
+    per_order = fact.groupBy("OrderID", "CustomerID", *group).agg(
         F.sum("SalesAmount").alias("Sales"), F.sum("Quantity").alias("Quantity")
     )
-    per_customer = per_order.groupBy(*group, "CustomerID").agg(
-        F.sum("Sales").alias("Sales"), F.count("OrderID").alias("Orders"), F.lit(1).alias("Customers"),
-        F.sum("Quantity").alias("Quantity"),
-    ).drop("CustomerID")
+    per_customer = _with_first(per_order, "OrderID", group).groupBy("CustomerID", *group).agg(
+        F.sum("Sales").alias("Sales"), F.sum("Quantity").alias("Quantity"),
+        *[F.sum(f"first_{n}").alias(f"orders_{n}") for n in levels],
+    )
+    finest = _with_first(per_customer, "CustomerID", group).groupBy(*group).agg(
+        F.sum("Sales").alias("Sales"), F.sum("Quantity").alias("Quantity"),
+        *[F.sum(f"orders_{n}").alias(f"orders_{n}") for n in levels],
+        *[F.sum(f"first_{n}").alias(f"customers_{n}") for n in levels],
+    )
+    # Each row counts at every level, with the orders and customers marked for that level.
+    level = F.explode(F.array(*[
+        F.struct(
+            *[(F.col(c) if i < n else F.lit(None).cast("string")).alias(c) for i, c in enumerate(group)],
+            F.col(f"orders_{n}").alias("Orders"), F.col(f"customers_{n}").alias("Customers"),
+        ) for n in levels
+    ])).alias("level")
+    rows = finest.select("Sales", "Quantity", level).select(*[f"level.{c}" for c in group], "Sales", "level.Orders", "level.Customers", "Quantity")
     # The grand total is there even without sales.
     nothing = lake.spark.range(1).select(
-        *[F.lit(None).cast("string").alias(c) for c in group], *[F.lit(0).alias(c) for c in per_customer.columns[3:]]
+        *[F.lit(None).cast("string").alias(c) for c in group], *[F.lit(0).alias(c) for c in rows.columns[3:]]
     )
-    return per_customer.unionByName(nothing).groupBy(*group).agg(
+    return rows.unionByName(nothing).groupBy(*group).agg(
         F.sum("Sales").cast("decimal(31,2)").alias("TotalSales"),
         F.sum("Orders").alias("TotalOrders"),
         F.sum("Customers").alias("TotalCustomers"),

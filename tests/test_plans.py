@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from assayer.operators.rules import mark_existing
 from assayer.plans import queries as q
+from assayer.plans import reports
 from assayer.plans.silver import DEFAULT_AS_OF, Lake
 
 
@@ -70,3 +73,13 @@ def test_marking_survivors_shuffles_the_rows_once(spark, sf001):
 def test_silver_rows_are_not_joined_with_their_ranking(spark, sf001):
     joins = [line for line in plan_text(q.silver_order_details(spark, sf001)).splitlines() if "Join" in line]
     assert len(joins) == 1 and "ProductID" in joins[0]
+
+
+def test_subtotals_of_more_lines_take_more_tasks(spark, tiny):
+    lake = Lake(spark, tiny, DEFAULT_AS_OF)
+    lines = lake.standardized("OrderDetails").count()
+    subtotals = reports.sales_subtotals(lake, lines_a_task=100)
+    plan = plan_text(subtotals)
+    # Orders are summed up where they were joined, and not copied for each level.
+    assert len(re.findall(rf"hashpartitioning\(OrderID#\d+L?, {-(-lines // 100)}\)", plan)) == 2 and "Expand" not in plan
+    assert sorted(map(str, subtotals.collect())) == sorted(map(str, q.sales_subtotals(spark, tiny).collect()))

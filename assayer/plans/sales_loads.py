@@ -106,6 +106,16 @@ def _judge(rows: DataFrame, spec: EntitySpec, loads: Loads) -> DataFrame:
     return refine(rows.where(~again).drop("_judged"), spec).tagged.select(*kept).unionByName(superseded.select(*kept))
 
 
+def waiting_lines(lines: DataFrame, orders: DataFrame, work: str) -> DataFrame:
+    """The lines whose order is not among ``orders``; those without an OrderID wait for none.
+
+    The missing orders are found by OrderID alone and staged under ``work``.
+    They are few as a rule, and then the lines themselves are not shuffled.
+    """
+    missing = lines.select("OrderID").where("OrderID is not null").join(orders.select("OrderID"), "OrderID", "left_anti")
+    return lines.join(read_table(lines.sparkSession, jobs.stage(missing.distinct(), work)), "OrderID", "left_semi")
+
+
 def _add_sales(lake: Lake, loads: Loads) -> None:
     """Store what the load that is under way adds to the sales, and the new daily totals."""
     spark, following = loads.spark, Loads(loads.spark, loads.root, loads.last + 1)
@@ -114,7 +124,7 @@ def _add_sales(lake: Lake, loads: Loads) -> None:
     if loads.last:
         lines = lines.unionByName(loads.load("waiting_lines", loads.last))
     orders = silver(following, ORDERS)
-    loads.store("waiting_lines", lines.where("OrderID is not null").join(orders.select("OrderID"), "OrderID", "left_anti"))
+    loads.store("waiting_lines", waiting_lines(lines, orders, f"{loads.root}/_work"))
 
     fact = fact_sales(lines, orders, lake.silver(PRODUCTS), lake.silver(CUSTOMERS), lake.silver(REGIONS))
     added = loads.store("order_sales", fact.groupBy("OrderDate", "OrderID").agg(

@@ -66,3 +66,20 @@ def test_later_loads_read_only_changed_rows(spark, tiny):
     later = sales_loads._changed(rows, sales_loads.Loads(spark, "", 1), CUTS[1], None)
     plan = later._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(ModifiedDate), GreaterThan(ModifiedDate" in plan
+
+
+def test_few_waiting_lines_are_found_without_shuffling_all(spark, tmp_path):
+    ids = spark.range(50_000)
+    ids.selectExpr("id as OrderID", "id as OrderDetailID").unionByName(
+        spark.createDataFrame([(None, 1), (7, 2)], "OrderID long, OrderDetailID long")
+    ).write.parquet(str(tmp_path / "lines"))
+    ids.where("id not in (7, 8)").selectExpr("id as OrderID").write.parquet(str(tmp_path / "orders"))
+    lines, orders = (spark.read.parquet(str(tmp_path / name)) for name in ("lines", "orders"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        waiting = sales_loads.waiting_lines(lines, orders, str(tmp_path / "work"))
+        assert "Exchange hashpartitioning" not in waiting._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, waiting.collect())) == [(7, 2), (7, 7), (8, 8)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -24,7 +24,8 @@ from assayer.plans.gold import (
     customer_360, customer_sales, dim_customer, fact_sales, sales_daily,
 )
 from assayer.plans.silver import Lake
-from assayer.sources.tables import read_table, with_stored_columns
+from assayer.session import new_work_root
+from assayer.sources.tables import COMPRESSION, read_table, with_stored_columns
 
 
 def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -56,6 +57,19 @@ def _unchanged(rows: DataFrame) -> DataFrame:
     return rows.agg(F.count("*").alias("rows_before")).withColumn("rows_after", F.col("rows_before"))
 
 
+def parted_fact(fact: DataFrame, touched: DataFrame, fresh: DataFrame, path: str) -> tuple[str, DataFrame]:
+    """Write the fact with ``fresh`` in place of the rows of ``touched`` orders; its folder, and the rows replaced.
+
+    Both parts of the old fact are written to ``path`` in one pass, so the
+    fact is joined with the orders only once.
+    """
+    marked = fact.join(touched.withColumn("replaced", F.lit(True)), "OrderID", "left")
+    marked = marked.select(*fact.columns, F.coalesce("replaced", F.lit(False)).alias("replaced"))
+    marked.write.partitionBy("replaced").option("compression", COMPRESSION).parquet(path)
+    fresh.select(*fact.columns).write.mode("append").option("compression", COMPRESSION).parquet(f"{path}/replaced=false")
+    return f"{path}/replaced=false", fact.sparkSession.read.schema(marked.schema).parquet(path).where("replaced").drop("replaced")
+
+
 def rejudged_orders(lake: Lake, customers: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """The stored orders, judged again by the given Silver customers: Silver and quarantine.
 
@@ -66,6 +80,7 @@ def rejudged_orders(lake: Lake, customers: DataFrame, root: str) -> tuple[DataFr
     valid = read_table(spark, jobs.silver_path(root, ORDERS), with_row_id=True).select(*cols)
     failed = read_table(spark, jobs.quarantine_path(root, ORDERS), with_row_id=True).where("OrderID is not null")
     judged = refine(valid.unionByName(failed.select(*cols)), replace(sv.orders_spec(customers, lake.as_of), dedup=None))
+    judged = judged.stored(new_work_root(spark, "outcomes"))
     return judged.silver, judged.quarantine
 
 
@@ -98,23 +113,27 @@ def customer_changes_to_gold(lake: Lake, updates: DataFrame, root: str) -> DataF
         after[name] = staged_table(name, rows)
 
     def with_region(tables: dict[str, DataFrame]) -> DataFrame:
-        return tables["silver_orders"].join(tables["silver_customers"].select("CustomerID", "RegionID"), "CustomerID")
+        regions = tables["silver_customers"].select("CustomerID", "RegionID")
+        return tables["silver_orders"].join(regions, "CustomerID").select("OrderID", "RegionID")
 
+    # Orders are judged again but keep their values, so their keys tell which ones changed.
     touched = row_changes(with_region(before), with_region(after)).where("rows_before != rows_after")
     touched = read_table(spark, jobs.stage(touched.where("OrderID is not null").select("OrderID").distinct(), work))
     regions, products = (jobs.read_silver(spark, root, e) for e in (REGIONS, PRODUCTS))
-    kept = before[FACT_SALES].join(touched, "OrderID", "left_anti")
     lines = jobs.read_silver(spark, root, ORDER_DETAILS).join(touched, "OrderID", "left_semi")
     fresh = read_table(spark, jobs.stage(fact_sales(lines, after["silver_orders"], products, customers, regions), work))
-    fact = staged_table(FACT_SALES, kept.unionByName(fresh))
+    staged[targets[FACT_SALES]], replaced = parted_fact(before[FACT_SALES], touched, fresh, jobs.staging_path(work))
+    fact = read_table(spark, staged[targets[FACT_SALES]])
     after[SALES_DAILY] = staged_table(SALES_DAILY, sales_daily(fact))
     for name, rows in ((DIM_CUSTOMER, lambda: dim_customer(customers, regions)),
                        (CUSTOMER_360, lambda: customer_360(after[DIM_CUSTOMER], customer_sales(fact)))):
         after[name] = staged_table(name, with_stored_columns(spark, rows(), targets[name]))
 
-    sold = row_changes(before[FACT_SALES].join(touched, "OrderID", "left_semi"), fresh).select("rows_before", "rows_after")
-    report = [_counts(FACT_SALES, sold.unionByName(_unchanged(kept)))]
-    report += [_counts(n, row_changes(before[n], after[n])) for n in ("silver_customers", "silver_orders", DIM_CUSTOMER, SALES_DAILY, CUSTOMER_360)]
+    sold = row_changes(replaced, fresh).select("rows_before", "rows_after")
+    kept = fact.count() - fresh.count()
+    report = [_counts(FACT_SALES, sold.unionByName(spark.createDataFrame([(kept, kept)], sold.schema)))]
+    report += [_counts("silver_orders", row_changes(*[t["silver_orders"].select("OrderID") for t in (before, after)]))]
+    report += [_counts(n, row_changes(before[n], after[n])) for n in ("silver_customers", DIM_CUSTOMER, SALES_DAILY, CUSTOMER_360)]
     report += [_counts(n, _unchanged(read_table(spark, jobs.gold_path(root, n)))) for n in (DIM_PRODUCT, DIM_REGION)]
     # One row a table, taken before the stored tables are replaced.
     rows = union_all(report).collect()

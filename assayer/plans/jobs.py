@@ -266,11 +266,16 @@ def replace_tables(spark: SparkSession, tables: dict[str, DataFrame], work_root:
 
 def stage(df: DataFrame, work_root: str) -> str:
     """Write the new rows of a table to a staging folder of their own; returns the folder."""
-    path = f"{work_root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+    path = staging_path(work_root)
     write_overwrite(df, path)
     return path
 
 
+def staging_path(work_root: str) -> str:
+    """A new folder for staged rows, which a restart still finds."""
+    return f"{work_root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+
+
 def replace_with_staged(spark: SparkSession, staged: dict[str, str], work_root: str) -> None:
     """Replace the tables (by path) with what :func:`stage` wrote for each, as in :func:`replace_tables`."""
     pending = _pending_path(work_root, list(staged))

@@ -65,3 +65,16 @@ def test_stored_customer_wins_a_tie(spark, tiny):
     regions = spark.createDataFrame([(1,)], "RegionID int")
     assert [r.FirstName for r in jobs.merge_customers(stored, change, regions).silver.collect()] == ["Ann"]
     assert [r.FirstName for r in jobs.merge_customers(change, stored, regions).silver.collect()] == ["Zoe"]
+
+
+def test_fact_is_parted_by_touched_orders_in_one_pass(spark, tmp_path):
+    fact = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (3, None)], "OrderID long, Status string")
+    fresh = spark.createDataFrame([("c", 1), ("d", 4)], "Status string, OrderID long")
+    for i, (touched, kept, gone) in enumerate([([1, 4], [(2, "b"), (3, None)], [(1, "a")] * 2), ([], [tuple(r) for r in fact.collect()], []),
+                                               ([1, 2, 3], [], [tuple(r) for r in fact.collect()])]):
+        orders = spark.createDataFrame([(o,) for o in touched], "OrderID long")
+        path, replaced = customer_changes.parted_fact(fact, orders, fresh, str(tmp_path / str(i)))
+        now = read_table(spark, path)
+        assert now.columns == replaced.columns == fact.columns
+        assert Counter(map(tuple, now.collect())) == Counter([*kept, (1, "c"), (4, "d")])
+        assert Counter(map(tuple, replaced.collect())) == Counter(gone)
